@@ -559,15 +559,38 @@ def _stopped_write(spark: SparkSession, report: DataFrame, root: str, label: str
     t.join(timeout=120)
 
 
-def workbook_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Sheets of every workbook under ``root`` read in parallel (see ``rollcall.sources.workbook``)."""
+def workbook_scan(spark: SparkSession, root: str, sheet: str = "Sheet1", header_row: int = 0, table: str = "unit_staff_sheet") -> DataFrame:
+    """The named sheet of every workbook under ``root`` read as ``table``'s declared schema."""
+    from rollcall.sources.tables import SCHEMAS
     from rollcall.sources.workbook import read_workbooks
 
-    return read_workbooks(spark, f"{root.rstrip('/')}/*.xlsx")
+    return read_workbooks(spark, f"{root.rstrip('/')}/*.xlsx", sheet, SCHEMAS[table], header_row=header_row)
 
 
-def streaming_activity_counts(spark: SparkSession, root: str, work: str | None = None, as_of=None) -> DataFrame:
-    """Activity counts maintained by a streaming job over arriving export files."""
+def streaming_activity_counts(
+    spark: SparkSession,
+    root: str,
+    records_path: str,
+    collaborators_path: str,
+    work: str | None = None,
+    as_of=None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Activity counts kept by a streaming job over arriving record and collaborator files.
+
+    ``root`` holds the user directory, read once; the two paths are folders
+    that export files arrive in.  Processes every file present, then returns
+    the final counts.
+    """
     from rollcall.streaming.activity_stream import run_to_completion
 
-    return run_to_completion(spark, root, work or work_dir(spark, "streaming_activity_counts"), _period(as_of))
+    users = Inputs(spark, root).users
+    return run_to_completion(
+        spark,
+        records_path,
+        collaborators_path,
+        users,
+        work or work_dir(spark, "streaming_activity_counts"),
+        _period(as_of),
+        max_files_per_trigger,
+    )

@@ -23,6 +23,7 @@ from rollcall.plans.rosters import name_roster, unit_roster
 from rollcall.sinks.report_store import read_report, read_reports, write_periods, write_report
 from rollcall.sources.catalog import ModuleSpec, load_modules
 from rollcall.sources.tables import InputLocation, Inputs
+from rollcall.functions import dates as D
 from rollcall.functions.dates import report_months_of
 from rollcall.specs import METRICS, NAME_AGENCY, UNIT_AGENCY, WINDOW_METRICS, AgencySpec, Period
 
@@ -338,3 +339,29 @@ def read_periods_back(spark: SparkSession, root: str, labels: Sequence[str]) ->
 
 def report_sort_keys(spec: AgencySpec):
     return sort_columns(spec)
+
+
+def roster_created_counts(roster: DataFrame, records: DataFrame, period: Period) -> DataFrame:
+    """Per unit roster row: unit (null written '0'), name, email and records created in the window.
+
+    The smallest useful report: who created how many records, and who none.
+    Counts are grouped per e-mail before the roster join, so the join sees
+    one row per person.
+    """
+    created = (
+        records.where(
+            F.col("reported_by_email").isNotNull()
+            & F.col("record_id").isNotNull()
+            & D.in_window("created", period.lo, period.hi)
+        )
+        .groupBy(F.col("reported_by_email").alias("email"))
+        .agg(F.count(F.lit(1)).alias("created"))
+    )
+    emails = broadcast_if_bounded(roster.select("email").distinct(), ROSTER_BROADCAST_ROWS)
+    created = created.join(emails, "email", "left_semi")
+    return roster.join(created, "email", "left").select(
+        F.coalesce(F.col("unit"), F.lit("0")).alias("unit"),
+        "name",
+        "email",
+        F.coalesce(F.col("created"), F.lit(0)).cast("bigint").alias("created"),
+    )

@@ -159,7 +159,7 @@ UNIT_AGENCY = AgencySpec(
     identity=("unit", "job_class", "name", "email"),
     headers=("Unit #", "Job Class", "Name", "email"),
     flag_position=2,
-    sort_keys=("unit", "name", "email"),
+    sort_keys=("unit", "name", "email", "job_class"),
     numeric_sort=("unit",),
 )
 NAME_AGENCY = AgencySpec(
