@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.functions.text import NULL_TOKENS, null_if_token, strip_whitespace
+from rollcall.functions.text import NULL_TOKENS, strip_whitespace
+from rollcall.sources.tables import quote
 
 # Roster names that mark an open position rather than a person.  Compared
 # after stripping, exactly and case-sensitively.
@@ -73,16 +74,21 @@ def exclude_placeholders(
     return out.where(_q(column).isNull() | ~_q(column).isin(*values))
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def scan_null_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Turn string cells exactly equal to a null token into null; other types pass."""
-    tokens = tuple(tokens)
-    cols = []
+    listed = ", ".join(_sql_string(t) for t in tokens)
+    exprs = []
     for f in df.schema.fields:
+        c = quote(f.name)
         if isinstance(f.dataType, T.StringType):
-            cols.append(null_if_token(_q(f.name), tokens).alias(f.name))
+            exprs.append(f"CASE WHEN {c} IN ({listed}) THEN NULL ELSE {c} END AS {c}")
         else:
-            cols.append(_q(f.name))
-    return df.select(*cols)
+            exprs.append(c)
+    return df.selectExpr(*exprs)
 
 
 def fill_zero(df: DataFrame, text_fill: str = "0", number_fill: int = 0) -> DataFrame:
@@ -91,16 +97,16 @@ def fill_zero(df: DataFrame, text_fill: str = "0", number_fill: int = 0) -> Data
     Unlike ``DataFrame.fillna``, this reaches string columns too, so a missing
     roster attribute prints as ``0`` the way a missing count does.
     """
-    cols = []
+    exprs = []
     for f in df.schema.fields:
-        c = _q(f.name)
+        c = quote(f.name)
         if isinstance(f.dataType, T.StringType):
-            cols.append(F.coalesce(c, F.lit(text_fill)).alias(f.name))
+            exprs.append(f"coalesce({c}, {_sql_string(text_fill)}) AS {c}")
         elif isinstance(f.dataType, T.NumericType):
-            cols.append(F.coalesce(c, F.lit(number_fill).cast(f.dataType)).alias(f.name))
+            exprs.append(f"coalesce({c}, CAST({number_fill} AS {f.dataType.simpleString()})) AS {c}")
         else:
-            cols.append(c)
-    return df.select(*cols)
+            exprs.append(c)
+    return df.selectExpr(*exprs)
 
 
 def select_by_pattern(columns: Iterable[str], include: str, exclude: str | None = None) -> list[str]:

@@ -105,16 +105,22 @@ def record_stats(records: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
     )
 
 
-def collaborator_credits(collaborators: DataFrame, directory: DataFrame) -> DataFrame:
+def collaborator_credits(
+    collaborators: DataFrame, directory: DataFrame, emails: DataFrame | None = None
+) -> DataFrame:
     """Credited collaborations per (module, record_id, email): ``m``.
 
     Unresolved names (null e-mail) are dropped here; they are credited to
-    nobody.  Rows are hash-partitioned on (module, record_id) before grouping
-    so the join with ``record_stats`` reuses that partitioning.
+    nobody.  With ``emails``, only those people are kept, before any shuffle.
+    Rows are hash-partitioned on (module, record_id) before grouping so the
+    join with ``record_stats`` reuses that partitioning.
     """
     resolved = resolve_collaborator_email(collaborators.select("module", "record_id", "user"), directory)
+    resolved = resolved.where(F.col("email").isNotNull())
+    if emails is not None:
+        resolved = resolved.join(emails, "email", "left_semi")
     return (
-        resolved.where(F.col("email").isNotNull())
+        resolved
         .repartition(*KEY)
         .groupBy("module", "record_id", "email")
         .agg(F.count(F.lit(1)).alias("m"))
@@ -127,6 +133,7 @@ def collaboration_contributions(
     directory: DataFrame,
     lo: _dt.date,
     hi: _dt.date,
+    emails: DataFrame | None = None,
 ) -> DataFrame:
     """Per (module, record_id, email): the three collaboration counts it adds.
 
@@ -134,7 +141,7 @@ def collaboration_contributions(
     collab_created_ytd.  A null record id contributes zeros but keeps the
     person's row, so the person still appears in the counts.
     """
-    credits = collaborator_credits(collaborators, directory)
+    credits = collaborator_credits(collaborators, directory, emails)
     stats = record_stats(records, lo, hi)
     joined = credits.join(stats, KEY, "left")
     has_id = F.col("record_id").isNotNull()
@@ -149,10 +156,15 @@ def collaboration_contributions(
     )
 
 
-def own_contributions(records: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
+def own_contributions(
+    records: DataFrame, lo: _dt.date, hi: _dt.date, emails: DataFrame | None = None
+) -> DataFrame:
     """Each own record as 0/1 indicators of the three own metrics."""
     has_id = F.col("record_id").isNotNull()
-    return records.where(F.col("reported_by_email").isNotNull()).select(
+    rows = records.where(F.col("reported_by_email").isNotNull())
+    if emails is not None:
+        rows = rows.join(emails.withColumnRenamed("email", "reported_by_email"), "reported_by_email", "left_semi")
+    return rows.select(
         "module",
         F.col("reported_by_email").alias("email"),
         (has_id & in_window("created", lo, hi)).cast("bigint").alias("created"),
@@ -167,10 +179,16 @@ def activity_contributions(
     directory: DataFrame,
     lo: _dt.date,
     hi: _dt.date,
+    emails: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows of (module, email, six metrics) whose sums per group are the counts."""
+    """Rows of (module, email, six metrics) whose sums per group are the counts.
+
+    ``emails`` (one column named ``email``) restricts the people counted; it
+    is applied to own records at the scan and to collaborations before the
+    record join, so the shuffles carry only those people's rows.
+    """
     zero = F.lit(0).cast("bigint")
-    own = own_contributions(records, lo, hi).select(
+    own = own_contributions(records, lo, hi, emails).select(
         "module",
         "email",
         "created",
@@ -180,7 +198,7 @@ def activity_contributions(
         zero.alias("collab_modified"),
         zero.alias("collab_created_ytd"),
     )
-    collab = collaboration_contributions(collaborators, records, directory, lo, hi).select(
+    collab = collaboration_contributions(collaborators, records, directory, lo, hi, emails).select(
         "module",
         "email",
         zero.alias("created"),
@@ -215,17 +233,17 @@ def module_metric_pivot(contributions: DataFrame, modules: Sequence[ModuleSpec])
 
     Built as a single aggregation of conditional sums straight from the
     contribution rows (no intermediate per-module table and no ``pivot``,
-    which would plan two aggregations and leave absent cells null).
+    which would plan two aggregations and leave absent cells null).  The 36
+    aggregates are written as one list of SQL expressions.
     """
-    aggs = []
-    for spec in modules:
-        in_module = F.col("module") == F.lit(spec.module)
-        for metric in METRICS:
-            aggs.append(
-                F.sum(F.when(in_module, F.col(metric)).otherwise(F.lit(0)))
-                .cast("bigint")
-                .alias(metric_column(metric, spec.module))
-            )
+    aggs = [
+        F.expr(
+            f"CAST(sum(CASE WHEN module = {spec.module} THEN {metric} ELSE 0 END) AS BIGINT)"
+            f" AS {metric_column(metric, spec.module)}"
+        )
+        for spec in modules
+        for metric in METRICS
+    ]
     return contributions.groupBy("email").agg(*aggs)
 
 
@@ -234,22 +252,29 @@ def pivot_from_counts(counts: DataFrame, modules: Sequence[ModuleSpec]) -> DataF
     return module_metric_pivot(counts, modules)
 
 
-def total_columns(modules: Sequence[ModuleSpec]) -> dict[str, Column]:
-    """Each metric summed over the modules; own and collaborated never mix."""
+def total_sql(modules: Sequence[ModuleSpec]) -> dict[str, str]:
+    """SQL of each metric summed over the modules; own and collaborated never mix."""
     out = {}
     for metric in METRICS:
-        parts = [F.coalesce(F.col(metric_column(metric, m.module)), F.lit(0)) for m in modules]
-        total = parts[0] if parts else F.lit(0)
-        for p in parts[1:]:
-            total = total + p
-        out[metric] = total.cast("bigint")
+        parts = [f"coalesce({metric_column(metric, m.module)}, 0)" for m in modules] or ["0"]
+        out[metric] = f"CAST({' + '.join(parts)} AS BIGINT)"
     return out
 
 
+def total_columns(modules: Sequence[ModuleSpec]) -> dict[str, Column]:
+    return {m: F.expr(e) for m, e in total_sql(modules).items()}
+
+
 def row_totals(pivot: DataFrame, modules: Sequence[ModuleSpec]) -> DataFrame:
     """Per e-mail, the six totals over all modules."""
-    totals = total_columns(modules)
-    return pivot.select("email", *[totals[m].alias(m) for m in METRICS])
+    totals = total_sql(modules)
+    return pivot.selectExpr("email", *[f"{totals[m]} AS {m}" for m in METRICS])
+
+
+def zero_flag_sql(totals: dict[str, str] | None = None) -> str:
+    """SQL that is true when every in-window total is 0."""
+    cols = totals or {m: m for m in METRICS}
+    return "(" + " AND ".join(f"coalesce({cols[m]}, 0) = 0" for m in WINDOW_METRICS) + ")"
 
 
 def zero_flag(totals: dict[str, Column] | None = None) -> Column:

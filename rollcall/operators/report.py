@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.cleaning import fill_zero
-from rollcall.operators.counts import total_columns, zero_flag
+from rollcall.operators.counts import total_sql, zero_flag_sql
+from rollcall.sources.tables import quote
 from rollcall.sources.catalog import ModuleSpec
 from rollcall.specs import FLAG_HEADER, METRICS, TOTAL_PREFIX, AgencySpec, Period, metric_column
 
@@ -65,16 +65,20 @@ def roster_counts(roster: DataFrame, pivot: DataFrame, modules: Sequence[ModuleS
     """Each roster row with its zero-filled module counts, totals and flag (working names).
 
     ``pivot`` holds one row per e-mail, so roster rows never fan out, and a
-    repeated roster row stays one report row per sheet row.
+    repeated roster row stays one report row per sheet row.  Filling, totals
+    and the flag are one projection.
     """
-    joined = roster.join(pivot, "email", "left").select(*roster.columns, *module_columns(modules))
-    filled = fill_zero(joined)
-    totals = total_columns(modules)
-    return filled.select(
-        *roster.columns,
-        *[totals[m].alias(m) for m in METRICS],
-        zero_flag(totals).alias(FLAG),
-        *module_columns(modules),
+    joined = roster.join(pivot, "email", "left")
+    text = [f"coalesce({quote(c)}, '0') AS {quote(c)}" for c in roster.columns]
+    cols = module_columns(modules)
+    filled = [f"coalesce({c}, CAST(0 AS BIGINT)) AS {c}" for c in cols]
+    totals = total_sql(modules)
+    flag = zero_flag_sql(totals)
+    return joined.selectExpr(
+        *text,
+        *[f"{totals[m]} AS {m}" for m in METRICS],
+        f"{flag} AS {FLAG}",
+        *filled,
     )
 
 
@@ -90,7 +94,7 @@ def compile_report(
     rows = roster_counts(roster, pivot, modules)
     if sort:
         rows = rows.orderBy(*sort_columns(spec))
-    return rows.select(*[F.col(w).alias(h) for w, h in layout(spec, modules, period)])
+    return rows.selectExpr(*[f"{quote(w)} AS {quote(h)}" for w, h in layout(spec, modules, period)])
 
 
 def report_headers(spec: AgencySpec, modules: Sequence[ModuleSpec], period: Period) -> list[str]:

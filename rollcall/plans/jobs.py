@@ -297,9 +297,8 @@ def zero_activity_flag(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def module_staff_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per module and unit roster row, that module's six zero-filled counts."""
     run = _run(spark, root, as_of)
-    counts = C.activity_counts(
-        C.restrict_to_emails(run.contributions(), J.broadcast_if_bounded(run.unit_roster.select("email").distinct()))
-    )
+    emails, _ = run.roster_emails([run.unit_roster])
+    counts = C.activity_counts(run.contributions(emails))
     return A.module_staff_entries(run.unit_roster, counts, run.modules)
 
 
@@ -403,7 +402,7 @@ def staff_activity_detail(spark: SparkSession, root: str, as_of=None) -> DataFra
     """The records and collaborations behind each unit roster person's window counts."""
     run = _run(spark, root, as_of)
     long = C.activity_long_table(run.inputs.records, run.inputs.collaborators, run.directory)
-    emails = J.broadcast_if_bounded(run.unit_roster.select("email").distinct(), R.ROSTER_BROADCAST_ROWS)
+    emails, _ = run.roster_emails([run.unit_roster])
     p = run.period
     in_c = D.in_window("created", p.lo, p.hi)
     in_m = D.in_window("modified", p.lo, p.hi)

@@ -73,22 +73,40 @@ class ReportRun:
             return self.name_roster
         raise ValueError(f"no roster for agency {spec.name!r}")
 
-    def contributions(self, lo: _dt.date | None = None, hi: _dt.date | None = None) -> DataFrame:
+    def contributions(self, emails: DataFrame | None = None) -> DataFrame:
         return C.activity_contributions(
             self.inputs.records,
             self.inputs.collaborators,
             self.directory,
-            lo or self.period.lo,
-            hi or self.period.hi,
+            self.period.lo,
+            self.period.hi,
+            emails,
         )
 
-    def roster_pivot(self, rosters: Sequence[DataFrame]) -> DataFrame:
-        """Per-person pivot restricted to the e-mails of ``rosters``."""
+    def roster_emails(self, rosters: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
+        """E-mails of ``rosters`` (one column) and whether their row count was proven bounded.
+
+        Duplicates are kept: the e-mails only ever feed semi joins, where
+        repeats change nothing, so no shuffle is spent removing them.
+        """
         emails = rosters[0].select("email")
         for r in rosters[1:]:
             emails = emails.unionByName(r.select("email"))
-        emails = broadcast_if_bounded(emails.distinct(), ROSTER_BROADCAST_ROWS)
-        return C.module_metric_pivot(C.restrict_to_emails(self.contributions(), emails), self.modules)
+        emails = emails.where(F.col("email").isNotNull())
+        n = emails.limit(ROSTER_BROADCAST_ROWS + 1).count()
+        if n <= ROSTER_BROADCAST_ROWS:
+            return F.broadcast(emails), True
+        return emails.distinct(), False
+
+    def roster_pivot(self, rosters: Sequence[DataFrame]) -> DataFrame:
+        """Per-person pivot restricted to the e-mails of ``rosters``.
+
+        When the rosters are proven small, the pivot (one row per roster
+        e-mail at most) is marked for broadcast into the roster join.
+        """
+        emails, bounded = self.roster_emails(rosters)
+        pivot = C.module_metric_pivot(self.contributions(emails), self.modules)
+        return F.broadcast(pivot) if bounded else pivot
 
     @cached_property
     def pivot(self) -> DataFrame:
@@ -259,11 +277,11 @@ def report_backfill(
     run = ReportRun(spark, where, periods[-1])
     roster = run.unit_roster
     months = sorted({p.month for p in periods})
-    emails = broadcast_if_bounded(roster.select("email").distinct(), ROSTER_BROADCAST_ROWS)
+    emails, _ = run.roster_emails([roster])
     window_totals = window_totals_by_month(run, months, cutoff, emails)
     # Whole-export totals do not depend on the month: computed once.
     ytd = (
-        C.restrict_to_emails(run.contributions(), emails)
+        run.contributions(emails)
         .groupBy("email")
         .agg(
             F.sum("created_ytd").cast("bigint").alias("created_ytd"),
@@ -305,7 +323,7 @@ def period_over_period(
     cutoff = _single_cutoff([previous, current])
     run = ReportRun(spark, where, current)
     roster = run.unit_roster
-    emails = broadcast_if_bounded(roster.select("email").distinct(), ROSTER_BROADCAST_ROWS)
+    emails, _ = run.roster_emails([roster])
     totals = window_totals_by_month(run, [previous.month, current.month], cutoff, emails)
 
     def side(month: _dt.date, tag: str) -> DataFrame:
@@ -357,7 +375,7 @@ def roster_created_counts(roster: DataFrame, records: DataFrame, period: Period)
         .groupBy(F.col("reported_by_email").alias("email"))
         .agg(F.count(F.lit(1)).alias("created"))
     )
-    emails = broadcast_if_bounded(roster.select("email").distinct(), ROSTER_BROADCAST_ROWS)
+    emails = broadcast_if_bounded(roster.select("email").where(F.col("email").isNotNull()), ROSTER_BROADCAST_ROWS)
     created = created.join(emails, "email", "left_semi")
     return roster.join(created, "email", "left").select(
         F.coalesce(F.col("unit"), F.lit("0")).alias("unit"),

@@ -15,9 +15,14 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Settings every job expects: adaptive execution (runtime broadcast, partition
-# coalescing, skew-join splitting), UTC session time and no console progress.
+# Settings every job expects: adaptive execution (partition coalescing,
+# skew-join splitting, and broadcast joins chosen from measured shuffle sizes),
+# UTC session time and dynamic partition overwrite.  The planner's own
+# estimate-based broadcast is off: a side is broadcast only when a job has
+# proven its size or adaptive execution has measured it.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -93,6 +93,11 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 INPUT_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 class MissingColumnsError(ValueError):
     """Raised before any work when inputs lack required columns."""
 
@@ -145,13 +150,12 @@ def conform(df: DataFrame, name: str, columns: tuple[str, ...] | None = None) ->
     wanted = columns or tuple(f.name for f in schema.fields)
     types = {f.name: f.dataType for f in schema.fields}
     present = set(df.columns)
-    cols = []
+    exprs = []
     for c in wanted:
-        if c in present:
-            cols.append(F.col(f"`{c}`").cast(types[c]).alias(c))
-        else:
-            cols.append(F.lit(None).cast(types[c]).alias(c))
-    return df.select(*cols)
+        t = types[c].simpleString()
+        source = quote(c) if c in present else "NULL"
+        exprs.append(f"CAST({source} AS {t}) AS {quote(c)}")
+    return df.selectExpr(*exprs)
 
 
 def read_input(
