@@ -30,9 +30,10 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename by an exact, case-sensitive mapping in one projection.
 
     Keys absent from ``df`` are ignored; each column is renamed at most once
-    (no chaining), and column order is kept.
+    (no chaining), and column order is kept.  Columns are renamed by
+    position, so headers that differ only in case stay distinct.
     """
-    return df.select(*[_q(c).alias(mapping.get(c, c)) for c in df.columns])
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
 def project_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
