@@ -338,18 +338,33 @@ def report_layout(catalog: DataFrame, period: Period, specs: Sequence[AgencySpec
 
 
 def with_position(rows: DataFrame, spec: AgencySpec) -> DataFrame:
-    """Rows in report order with a 1-based ``position``.
+    """Rows in report order with a 1-based ``position``, computed without one big task.
 
-    The sort is a range-partitioned ``orderBy``; positions are assigned from
-    per-partition row counts (``zipWithIndex``), so no single task holds the
-    whole report.
+    The rows are range-sorted and checkpointed, so the order is fixed; each
+    partition's row count gives its offset (a table with one row per
+    partition), and a row's position is its partition's offset plus its
+    index inside the partition.
     """
     from rollcall.operators.report import sort_columns
 
     filled = rows.select(
         *[F.coalesce(F.col(c), F.lit("0")).alias(c) if c in ("unit", "job_class") else F.col(c) for c in rows.columns]
     )
-    ordered = filled.orderBy(*sort_columns(spec))
-    schema = ordered.schema.add("position", "long")
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (*t[0], t[1] + 1))
-    return ordered.sparkSession.createDataFrame(indexed, schema).select("position", *rows.columns)
+    ordered = (
+        filled.orderBy(*sort_columns(spec))
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
+        .checkpoint(eager=True)
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    offsets = sizes.select(
+        "_part",
+        "_first",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .select(
+            (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("position"),
+            *rows.columns,
+        )
+    )

@@ -10,8 +10,9 @@ from rollcall.plans.oracle import reference_names, reference_sql
 from tests.compare import assert_same
 from tests.conftest import duckdb_views
 
-# Fragments reused by other reference queries, not jobs of their own.
-FRAGMENTS = {"activity_rows"}
+# Fragments reused by other reference queries, and exact answers that
+# approximate jobs are held to within a tolerance, not jobs of their own.
+FRAGMENTS = {"activity_rows", "distinct_contributors"}
 # Jobs whose result is checked elsewhere (they write files under the session's
 # checkpoint folder).
 WRITING = {"monthly_staff_reports", "report_rerun_after_stop", "report_backfill"}
@@ -46,3 +47,15 @@ def test_reports_are_in_report_order(spark, dataset):
     for name in ("unit_staff_report", "name_staff_report"):
         df = getattr(jobs, name)(spark, root)
         assert_same(df, con, reference_sql(name), ordered=True)
+
+
+def test_approximate_contributors_within_five_percent(spark, dataset):
+    root, con = dataset
+    exact = {m: n for m, _, n in con.sql(reference_sql("distinct_contributors")).fetchall()}
+    got = {r.module: r.contributors for r in jobs.approx_distinct_contributors(spark, root).collect()}
+    assert set(got) == set(exact)
+    for m, n in exact.items():
+        if n == 0:
+            assert got[m] == 0
+        else:
+            assert abs(got[m] - n) <= 0.05 * n
