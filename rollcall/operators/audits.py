@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import in_window
@@ -295,19 +295,22 @@ def approx_distinct_contributors(
 def metric_labels(catalog: DataFrame, period: Period) -> DataFrame:
     """(module, label, metric, column, header, position) for every module metric column.
 
-    Position is 1-based among the module columns, module-major.  The order of
-    modules comes from their rank in the catalog, computed over the catalog's
-    own rows (a handful by nature).
+    Position is 1-based among the module columns, module-major.  The module
+    order comes from the size-checked catalog as a literal rank lookup, so no
+    step gathers the catalog into a single partition.
     """
+    modules = load_modules(catalog)
+    pairs = []
+    for rank, m in enumerate(modules):
+        pairs += [F.lit(m.module), F.lit(rank)]
+    rank_of = F.element_at(F.create_map(*pairs), F.col("module")) if pairs else F.lit(None).cast("int")
     suffixes = F.array(
         *[
             F.struct(F.lit(i).alias("j"), F.lit(m).alias("metric"), F.lit(METRIC_SUFFIXES[m].format(P=period.header_label)).alias("suffix"))
             for i, m in enumerate(METRICS)
         ]
     )
-    ranked = catalog.select(
-        "module", "label", (F.dense_rank().over(Window.orderBy("module")) - 1).alias("rank")
-    )
+    ranked = catalog.where(F.col("module").isNotNull()).select("module", "label", rank_of.alias("rank"))
     return ranked.select("module", "label", "rank", F.explode(suffixes).alias("s")).select(
         "module",
         "label",

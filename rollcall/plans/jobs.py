@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollcall.functions import dates as D
-from rollcall.functions.text import canonical_email, full_name as full_name_of, strip_whitespace as strip_ws
+from rollcall.functions.text import full_name as full_name_of, strip_whitespace as strip_ws
 from rollcall.operators import audits as A
 from rollcall.operators import cleaning as CL
 from rollcall.operators import counts as C
 from rollcall.operators import joins as J
 from rollcall.operators.profile import column_width_profile as width_profile
-from rollcall.operators.report import FLAG, metric_headers, module_columns
+from rollcall.operators.report import FLAG, module_columns
 from rollcall.plans import reports as R
 from rollcall.plans import rosters as RO
 from rollcall.session import work_dir
 from rollcall.sinks.report_store import read_report, read_reports, write_report
-from rollcall.sources.catalog import load_modules, module_catalog_scan as catalog_scan
+from rollcall.sources.catalog import module_catalog_scan as catalog_scan
 from rollcall.sources.tables import REQUIRED, Inputs, raw_table
 from rollcall.specs import METRICS, NAME_AGENCY, UNIT_AGENCY, Period
 
@@ -501,7 +501,7 @@ def report_sink(spark: SparkSession, root: str, output_root: str | None = None,
 
 def report_backfill(spark: SparkSession, root: str, output_root: str | None = None, last_as_of=None) -> DataFrame:
     """Twelve monthly unit reports, ending with the month before ``last_as_of``'s, in one job."""
-    last = _period(last_as_of) if last_as_of else Period.of("2026-10-15")
+    last = _period(last_as_of) if last_as_of else DEFAULT_PERIOD.previous()
     periods = [last]
     for _ in range(11):
         periods.insert(0, periods[0].previous())

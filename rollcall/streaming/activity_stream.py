@@ -22,9 +22,11 @@ against the user directory, read once as a static table.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,10 @@ from rollcall.operators.joins import resolve_collaborator_email, user_directory
 from rollcall.sources.tables import SCHEMAS
 from rollcall.specs import METRICS, Period
 
+# The functions of this module run in Python workers; they are shipped by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_COLUMNS = ("module", "record_id", "kind", "email", "c_in", "m_in")
 
 DELTA_SCHEMA = T.StructType(
