@@ -17,10 +17,12 @@ reduced to one row per key, ``(n, a, b)`` = (copies, copies created in the
 window, copies modified in the window), and collaborations to one row per key
 and person, ``m``.  A person's contribution from one key is then
 ``m * a``, ``m * b`` and ``m * max(n, 1)`` (an orphan counts once in ytd),
-which equals the fan-out count exactly.  Both reductions hash on
-(module, record_id), so their join adds no shuffle, and the final group-by
-on (module, email) combines map-side first, which absorbs e-mails that hold a
-large share of all rows.
+which equals the fan-out count exactly.  Every grouping combines map-side
+before its shuffle, so copies of one record, repeated collaborator rows and
+e-mails that hold a large share of all rows are reduced per task first; the
+join of the two reductions on the record key is a shuffle join (or a
+broadcast when adaptive execution measures one side small), whose skewed
+partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -112,8 +114,9 @@ def collaborator_credits(
 
     Unresolved names (null e-mail) are dropped here; they are credited to
     nobody.  With ``emails``, only those people are kept, before any shuffle.
-    Rows are hash-partitioned on (module, record_id) before grouping so the
-    join with ``record_stats`` reuses that partitioning.
+    The grouping combines map-side first, so repeated rows of one record and
+    person collapse before they are shuffled; a record with very many
+    collaborators is then one row per person.
     """
     resolved = resolve_collaborator_email(collaborators.select("module", "record_id", "user"), directory)
     resolved = resolved.where(F.col("email").isNotNull())
@@ -121,7 +124,6 @@ def collaborator_credits(
         resolved = resolved.join(emails, "email", "left_semi")
     return (
         resolved
-        .repartition(*KEY)
         .groupBy("module", "record_id", "email")
         .agg(F.count(F.lit(1)).alias("m"))
     )

@@ -13,6 +13,10 @@ on (module, record_id):
   difference between the new and the old contributions, and own records emit
   their indicators directly.
 
+A key's rows in one micro-batch are bounded by the trigger size
+(``maxFilesPerTrigger``) and are consumed chunk by chunk; the state of a key
+holds one counter per credited person.
+
 Each micro-batch's deltas are summed per (module, email) and written as the
 batch's own partition (``batch=<id>``), replaced if the batch is replayed, so
 a stop and restart from the checkpoint neither loses nor double-counts a row.
@@ -97,37 +101,48 @@ def _contrib(m: int, a: int, b: int, n: int) -> tuple[int, int, int]:
 
 
 def update_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit count deltas for one record key from its newly arrived events."""
+    """Emit count deltas for one record key from its newly arrived events.
+
+    The key's events arrive as a series of Arrow chunks; each chunk is
+    tallied and dropped, so memory holds one tally per person, never all of
+    the key's rows.
+    """
     module, record_id = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    rows: list[tuple] = []
-    own = pdf[(pdf["kind"] == "r") & pdf["email"].notna()]
     has_id = record_id is not None and not pd.isna(record_id)
-    if len(own):
-        g = own.groupby("email", sort=False)
-        for email, part in g:
-            if has_id:
-                rows.append((module, email, int(part["c_in"].sum()), int(part["m_in"].sum()), len(part), 0, 0, 0))
-            else:
-                rows.append((module, email, 0, 0, 0, 0, 0, 0))
-    collab = pdf[pdf["kind"] == "c"]
+    own: dict[str, list[int]] = {}
+    added: dict[str, int] = {}
+    n_new = a_new = b_new = 0
+    for pdf in batches:
+        recs = pdf[pdf["kind"] == "r"]
+        n_new += len(recs)
+        a_new += int(recs["c_in"].sum())
+        b_new += int(recs["m_in"].sum())
+        mine = recs[recs["email"].notna()]
+        if len(mine):
+            sums = mine.groupby("email", sort=False).agg(c=("c_in", "sum"), m=("m_in", "sum"), n=("c_in", "size"))
+            for email, row in sums.iterrows():
+                t = own.setdefault(email, [0, 0, 0])
+                t[0] += int(row["c"])
+                t[1] += int(row["m"])
+                t[2] += int(row["n"])
+        for email, cnt in pdf[pdf["kind"] == "c"].groupby("email", sort=False).size().items():
+            added[email] = added.get(email, 0) + int(cnt)
+
+    rows: list[tuple] = []
+    for email, (c, m, n) in own.items():
+        rows.append((module, email, c, m, n, 0, 0, 0) if has_id else (module, email, 0, 0, 0, 0, 0, 0))
     if not has_id:
-        for email in collab["email"].unique():
-            rows.append((module, email, 0, 0, 0, 0, 0, 0))
+        rows.extend((module, email, 0, 0, 0, 0, 0, 0) for email in added)
     else:
         if state.exists:
             n, a, b, emails, ms = state.get
             credits = dict(zip(emails, ms))
         else:
             n, a, b, credits = 0, 0, 0, {}
-        recs = pdf[pdf["kind"] == "r"]
-        n2 = n + len(recs)
-        a2 = a + int(recs["c_in"].sum())
-        b2 = b + int(recs["m_in"].sum())
-        added = collab.groupby("email", sort=False).size().to_dict()
+        n2, a2, b2 = n + n_new, a + a_new, b + b_new
         new_credits = dict(credits)
         for email, cnt in added.items():
-            new_credits[email] = new_credits.get(email, 0) + int(cnt)
+            new_credits[email] = new_credits.get(email, 0) + cnt
         for email, m2 in new_credits.items():
             m1 = credits.get(email, 0)
             old = _contrib(m1, a, b, n) if m1 else (0, 0, 0)
