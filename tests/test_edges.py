@@ -71,7 +71,7 @@ def test_null_tokens_exact_only(spark):
 
 
 def test_strip_whitespace_matches_python(spark):
-    samples = [WHITESPACE + "a b" + WHITESPACE, " x　", "é ", "   ", None, "​zero-width​"]
+    samples = [WHITESPACE + "a b" + WHITESPACE, " x\u3000", "e\u0301 ", "   ", None, "\u200bzero-width\u200b"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r.t for r in df.select(strip_whitespace("s").alias("t")).collect()]
     assert got == [None if s is None else s.strip() for s in samples]
@@ -182,3 +182,23 @@ def test_report_reads_only_needed_columns(spark):
     plan = run.report(UNIT_AGENCY)._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan
     assert "activity_date" not in plan
+
+
+def test_per_module_route_equals_report_on_unique_roster(spark):
+    root = write_tables(spark, golden_tables())
+    combined = jobs.combine_module_reports(spark, root, as_of="2022-06-15")
+    run = ReportRun(spark, root, Period.of("2022-06-15"))
+    rows = run.report_rows(UNIT_AGENCY).select(*combined.columns)
+    assert sorted(tuple(r) for r in combined.collect()) == sorted(tuple(r) for r in rows.collect())
+
+
+def test_csv_inputs_give_the_same_report(spark):
+    from rollcall.sources.tables import INPUT_NAMES, InputLocation
+
+    root = write_tables(spark, golden_tables())
+    csv_root = tempfile.mkdtemp(prefix="rollcall-csv-")
+    for name in INPUT_NAMES:
+        spark.read.parquet(f"{root}/{name}.parquet").write.option("header", "true").csv(f"{csv_root}/{name}.csv")
+    want = jobs.unit_staff_report(spark, root, as_of="2022-06-15").collect()
+    got = jobs.unit_staff_report(spark, InputLocation(csv_root, "csv"), as_of="2022-06-15").collect()
+    assert got == want
