@@ -371,3 +371,25 @@ def with_position(rows: DataFrame, spec: AgencySpec) -> DataFrame:
             *rows.columns,
         )
     )
+
+
+def late_entries(records: DataFrame, period: Period) -> DataFrame:
+    """Records of the report month entered after the window closed, per module and reporter.
+
+    A record whose ``activity_date`` lies in the report month but whose
+    ``created`` date falls after the cut-off misses that month's report.
+    Columns: module, email, late_records (non-null ids), max_days_late (days
+    from the cut-off to the latest such entry).
+    """
+    month_end = F.last_day(F.lit(period.month))
+    created = F.to_date("created")
+    late = records.where(
+        F.col("reported_by_email").isNotNull()
+        & F.col("record_id").isNotNull()
+        & F.col("activity_date").between(F.lit(period.month), month_end)
+        & (created > F.lit(period.hi))
+    )
+    return late.groupBy("module", F.col("reported_by_email").alias("email")).agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.max(F.datediff(created, F.lit(period.hi))).cast("int").alias("max_days_late"),
+    )

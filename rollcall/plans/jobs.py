@@ -440,6 +440,11 @@ def unmatched_reporters(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return A.unmatched_reporters(run.inputs.records, run.unit_roster, run.name_roster, run.period)
 
 
+def late_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Records of the report month entered after the cut-off, per module and reporter."""
+    return A.late_entries(Inputs(spark, root).records, _period(as_of))
+
+
 def unresolved_collaborators(spark: SparkSession, root: str) -> DataFrame:
     """Collaborator names that match no active account."""
     i = Inputs(spark, root)
