@@ -393,3 +393,31 @@ def late_entries(records: DataFrame, period: Period) -> DataFrame:
         F.count(F.lit(1)).alias("late_records"),
         F.max(F.datediff(created, F.lit(period.hi))).cast("int").alias("max_days_late"),
     )
+
+
+def entry_lag_profile(records: DataFrame, catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per catalog module: how many days after the activity records are entered.
+
+    Lag is the created date minus ``activity_date``, over records with an id
+    and both dates.  The median and 90th percentile are approximate
+    (``percentile_approx``: each task keeps a quantile summary and the
+    summaries are merged, with rank error at most 1/``accuracy``); the count
+    and maximum are exact.  Modules without such records show zeros.
+    """
+    lag = F.datediff(F.to_date("created"), F.col("activity_date"))
+    rows = records.where(
+        F.col("record_id").isNotNull() & F.col("activity_date").isNotNull() & F.col("created").isNotNull()
+    ).select("module", lag.alias("lag"))
+    per_module = rows.groupBy("module").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("lag", 0.5, accuracy).alias("median_lag_days"),
+        F.percentile_approx("lag", 0.9, accuracy).alias("p90_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+    )
+    out = _per_catalog_module(catalog, per_module, ["records", "median_lag_days", "p90_lag_days", "max_lag_days"])
+    return out.select(
+        "module",
+        "label",
+        "records",
+        *[F.col(c).cast("int").alias(c) for c in ("median_lag_days", "p90_lag_days", "max_lag_days")],
+    )

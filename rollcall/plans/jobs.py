@@ -445,6 +445,12 @@ def late_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return A.late_entries(Inputs(spark, root).records, _period(as_of))
 
 
+def entry_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per module, days from activity to entry: count, approximate median and 90th percentile, maximum."""
+    i = Inputs(spark, root)
+    return A.entry_lag_profile(i.records, i.catalog)
+
+
 def unresolved_collaborators(spark: SparkSession, root: str) -> DataFrame:
     """Collaborator names that match no active account."""
     i = Inputs(spark, root)
