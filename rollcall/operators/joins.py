@@ -14,20 +14,42 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.cleaning import active_users
 
-# Largest row count a dimension side may have and still be broadcast.  Above
-# it the join is left to a shuffle join, where adaptive execution splits
-# skewed partitions.
+# Largest side that may be broadcast, in rows and in bytes of its values.
+# Above either bound the join is left to a shuffle join, where adaptive
+# execution splits skewed partitions (or broadcasts a side it measures small).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes of all values as text) of ``df``, from one distributed aggregation.
 
-    The proof is a ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded.  Over the bound, ``df`` is returned as is.
+    Each task sums its own rows; only the two totals reach the driver.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    lengths = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
+    width = lengths[0] if lengths else F.lit(0)
+    for x in lengths[1:]:
+        width = width + x
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("bigint")).alias("bytes")).first()
+    return int(row["rows"]), int(row["bytes"] or 0)
+
+
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    rows, size = measured_size(df)
+    return rows <= max_rows and size <= max_bytes
+
+
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it is small.
+
+    The proof is a measurement of its rows and bytes (``measured_size``),
+    whose cost stays small however large ``df`` is, since only per-task
+    totals travel.  Over either bound, ``df`` is returned as is and the join
+    is left to a shuffle join.
+    """
+    return F.broadcast(df) if is_bounded(df, max_rows, max_bytes) else df
 
 
 def user_directory(users: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:

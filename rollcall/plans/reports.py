@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import counts as C
-from rollcall.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, user_directory
+from rollcall.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, is_bounded, user_directory
 from rollcall.operators.report import FLAG, compile_report, layout, roster_counts, sort_columns
 from rollcall.plans.rosters import name_roster, unit_roster
 from rollcall.sinks.report_store import read_report, read_reports, write_periods, write_report
@@ -93,8 +93,7 @@ class ReportRun:
         for r in rosters[1:]:
             emails = emails.unionByName(r.select("email"))
         emails = emails.where(F.col("email").isNotNull())
-        n = emails.limit(ROSTER_BROADCAST_ROWS + 1).count()
-        if n <= ROSTER_BROADCAST_ROWS:
+        if is_bounded(emails, ROSTER_BROADCAST_ROWS):
             return F.broadcast(emails), True
         return emails.distinct(), False
 
