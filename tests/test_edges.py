@@ -202,3 +202,17 @@ def test_csv_inputs_give_the_same_report(spark):
     want = jobs.unit_staff_report(spark, root, as_of="2022-06-15").collect()
     got = jobs.unit_staff_report(spark, InputLocation(csv_root, "csv"), as_of="2022-06-15").collect()
     assert got == want
+
+
+def test_broadcast_only_when_measured_small(spark):
+    from rollcall.operators.joins import broadcast_if_bounded, is_bounded, measured_size
+
+    df = spark.createDataFrame([("ab", 1), ("cde", None)], "s string, n int")
+    assert measured_size(df) == (2, 2 + 1 + 3)
+    assert is_bounded(df, max_rows=2, max_bytes=6)
+    assert not is_bounded(df, max_rows=1)
+    assert not is_bounded(df, max_bytes=5)
+    small = broadcast_if_bounded(spark.range(3))
+    kept = broadcast_if_bounded(spark.range(3), max_rows=2)
+    assert "strategy=broadcast" in small._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in kept._jdf.queryExecution().analyzed().toString()
