@@ -27,10 +27,11 @@ def load_modules(catalog: DataFrame) -> tuple[ModuleSpec, ...]:
     is checked here.
     """
     listed = catalog.select("module", "label", "id_column").where(F.col("module").isNotNull())
-    n = listed.count()
-    if n > MAX_CATALOG_MODULES:
-        raise ValueError(f"module catalog has {n} modules, more than {MAX_CATALOG_MODULES}")
-    rows = sorted(listed.collect(), key=lambda r: r["module"])
+    # A limited collect fetches partitions incrementally and stops at the bound.
+    rows = listed.limit(MAX_CATALOG_MODULES + 1).collect()
+    if len(rows) > MAX_CATALOG_MODULES:
+        raise ValueError(f"module catalog has more than {MAX_CATALOG_MODULES} modules")
+    rows = sorted(rows, key=lambda r: r["module"])
     seen: set[int] = set()
     specs = []
     for r in rows:
