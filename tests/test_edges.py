@@ -216,3 +216,55 @@ def test_broadcast_only_when_measured_small(spark):
     kept = broadcast_if_bounded(spark.range(3), max_rows=2)
     assert "strategy=broadcast" in small._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in kept._jdf.queryExecution().analyzed().toString()
+
+
+def test_duplicated_roster_row_multiplies_in_the_per_module_route(spark):
+    t = golden_tables()
+    t["unit_staff_sheet"] = [unit_row("1", "Worker", "Bo Park", "bo@example.org")] * 2
+    root = write_tables(spark, t)
+    assert jobs.combine_module_reports(spark, root, as_of="2022-06-15").count() == 2**6
+    assert jobs.unit_staff_report(spark, root, as_of="2022-06-15").count() == 2
+
+
+def test_roster_cleaning_cases(spark):
+    t = golden_tables()
+    # made-up roster rows for the test
+    t["unit_staff_sheet"] = [
+        unit_row("1", "Worker", "N/A", "a@example.org"),
+        unit_row("1", "Worker", " N/A ", "b@example.org"),
+        unit_row("1", "Worker", "open", "c@example.org"),
+        unit_row("1", "Worker", "Blank Mail", " \t"),
+        unit_row("1", "Worker", "Bo Park", "bo@example.org"),
+        unit_row("3", "Lead", "Bo Park", "bo@example.org"),
+    ]
+    root = write_tables(spark, t)
+    rows = jobs.unit_staff_report(spark, root, as_of="2022-06-15").collect()
+    assert sorted((r["Name"], r["email"]) for r in rows) == [
+        ("Blank Mail", ""), ("Bo Park", "bo@example.org"), ("Bo Park", "bo@example.org"), ("open", "c@example.org")
+    ]
+    bo = [r for r in rows if r["Name"] == "Bo Park"]
+    assert bo[0]["Unit #"] != bo[1]["Unit #"]
+    assert bo[0]["Total Entries Collaborated Modified May-2022"] == bo[1]["Total Entries Collaborated Modified May-2022"] == 3
+
+
+def test_label_with_collaborated_does_not_change_totals(spark):
+    t = golden_tables()
+    t["module_catalog"] = [(i, f"Collaborated Kind {i}", f"id_{i}") for i in range(6)]
+    root = write_tables(spark, t)
+    rows = jobs.unit_staff_report(spark, root, as_of="2022-06-15").collect()
+    ada = [r for r in rows if r["Name"] == "Ada Lin"][0]
+    assert ada["Total Entries Created May-2022"] == 2
+    assert ada["Total Entries Collaborated Created May-2022"] == 1
+
+
+def test_unknown_agency_is_named():
+    from rollcall.specs import agency
+
+    with pytest.raises(ValueError, match="elsewhere"):
+        agency("elsewhere")
+
+
+def test_offset_timestamps_keep_their_written_date(spark):
+    df = spark.createDataFrame([("2022-06-10T23:30:00-05:00",)], "t string")
+    assert df.select(D.to_calendar_date("t").alias("d")).first().d == _dt.date(2022, 6, 10)
+    assert df.select(D.in_window("t", _dt.date(2022, 5, 1), _dt.date(2022, 6, 10)).alias("w")).first().w
