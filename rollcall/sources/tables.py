@@ -186,20 +186,35 @@ def check_inputs(spark: SparkSession, where: str | InputLocation, names: tuple[s
 
 
 class Inputs:
-    """Lazily read, validated inputs of one run, each table read once per job."""
+    """Lazily read, validated inputs of one run; each table's files are listed once."""
 
     def __init__(self, spark: SparkSession, where: str | InputLocation):
         self.spark = spark
         self.where = _location(where)
+        self._raw: dict[str, DataFrame] = {}
         self._cache: dict[str, DataFrame] = {}
 
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._raw:
+            self._raw[name] = raw_table(self.spark, self.where, name)
+        return self._raw[name]
+
     def table(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise ValueError(f"unknown input table {name!r}; expected one of {list(SCHEMAS)}")
         if name not in self._cache:
-            self._cache[name] = read_input(self.spark, self.where, name)
+            raw = self.raw(name)
+            missing = missing_columns(raw, name)
+            if missing:
+                raise MissingColumnsError({name: missing})
+            self._cache[name] = conform(raw, name)
         return self._cache[name]
 
     def check(self, names: tuple[str, ...] = INPUT_NAMES) -> "Inputs":
-        check_inputs(self.spark, self.where, names)
+        """Fail before any work, naming every required column missing from any input."""
+        missing = {n: cols for n in names if (cols := missing_columns(self.raw(n), n))}
+        if missing:
+            raise MissingColumnsError(missing)
         return self
 
     @property
