@@ -268,3 +268,16 @@ def test_offset_timestamps_keep_their_written_date(spark):
     df = spark.createDataFrame([("2022-06-10T23:30:00-05:00",)], "t string")
     assert df.select(D.to_calendar_date("t").alias("d")).first().d == _dt.date(2022, 6, 10)
     assert df.select(D.in_window("t", _dt.date(2022, 5, 1), _dt.date(2022, 6, 10)).alias("w")).first().w
+
+
+def test_groupings_combine_before_shuffling(spark):
+    """Each aggregation over exported rows has a partial step below its exchange."""
+    root = write_tables(spark, golden_tables())
+    plan = jobs.activity_counts(spark, root, as_of="2022-06-15")._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    finals = [i for i, line in enumerate(lines) if "HashAggregate" in line and "partial_" not in line]
+    assert finals
+    for i in finals:
+        below = "\n".join(lines[i + 1 : i + 4])
+        if "Exchange" in below:
+            assert "partial_" in "\n".join(lines[i + 1 : i + 6]), "\n".join(lines[i : i + 6])
