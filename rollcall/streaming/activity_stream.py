@@ -52,6 +52,8 @@ DELTA_SCHEMA = T.StructType(
     [T.StructField("module", T.IntegerType()), T.StructField("email", T.StringType())]
     + [T.StructField(m, T.LongType()) for m in METRICS]
 )
+DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
+DELTA_TYPES = {m: "int64" for m in METRICS}
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("n", T.LongType()),
@@ -113,20 +115,22 @@ def update_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     added: dict[str, int] = {}
     n_new = a_new = b_new = 0
     for pdf in batches:
-        recs = pdf[pdf["kind"] == "r"]
-        n_new += len(recs)
-        a_new += int(recs["c_in"].sum())
-        b_new += int(recs["m_in"].sum())
-        mine = recs[recs["email"].notna()]
-        if len(mine):
-            sums = mine.groupby("email", sort=False).agg(c=("c_in", "sum"), m=("m_in", "sum"), n=("c_in", "size"))
-            for email, row in sums.iterrows():
-                t = own.setdefault(email, [0, 0, 0])
-                t[0] += int(row["c"])
-                t[1] += int(row["m"])
-                t[2] += int(row["n"])
-        for email, cnt in pdf[pdf["kind"] == "c"].groupby("email", sort=False).size().items():
-            added[email] = added.get(email, 0) + int(cnt)
+        # A key's chunk is small: plain loops over its columns cost far less
+        # than pandas grouping per call.
+        for kind, email, c_in, m_in in zip(
+            pdf["kind"].tolist(), pdf["email"].tolist(), pdf["c_in"].tolist(), pdf["m_in"].tolist()
+        ):
+            if kind == "r":
+                n_new += 1
+                a_new += c_in
+                b_new += m_in
+                if email is not None:
+                    t = own.setdefault(email, [0, 0, 0])
+                    t[0] += c_in
+                    t[1] += m_in
+                    t[2] += 1
+            else:
+                added[email] = added.get(email, 0) + 1
 
     rows: list[tuple] = []
     for email, (c, m, n) in own.items():
@@ -151,8 +155,9 @@ def update_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             if any(delta) or email in added:
                 rows.append((module, email, 0, 0, 0, *delta))
         state.update((n2, a2, b2, list(new_credits.keys()), list(new_credits.values())))
-    out = pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
-    yield out.astype({m: "int64" for m in METRICS})
+    if rows:
+        out = pd.DataFrame(rows, columns=DELTA_COLUMNS)
+        yield out.astype(DELTA_TYPES)
 
 
 def count_deltas(events: DataFrame) -> DataFrame:
