@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--as-of", help="run date (YYYY-MM-DD) for jobs that take one")
     j.add_argument("--show", type=int, default=0, help="print this many rows")
     j.add_argument("--write", help="write the result as Parquet to this folder")
+    j.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
 
     sub.add_parser("list", help="list the named jobs")
     args = parser.parse_args(argv)
@@ -71,6 +72,9 @@ def main(argv: list[str] | None = None) -> int:
     if "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of or Period.today()
     df = fn(spark, args.inputs, **kwargs)
+    if args.explain:
+        df.explain("formatted")
+        return 0
     if args.write:
         df.write.mode("overwrite").parquet(args.write)
     if args.show or not args.write:
