@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--as-of", help="run date (YYYY-MM-DD) for jobs that take one")
     j.add_argument("--show", type=int, default=0, help="print this many rows")
     j.add_argument("--write", help="write the result as Parquet to this folder")
-    j.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
+    j.add_argument("--explain", action="store_true", help="print the formatted plan of the result instead of showing it (jobs that write files still write)")
 
     sub.add_parser("list", help="list the named jobs")
     args = parser.parse_args(argv)

@@ -66,6 +66,11 @@ def in_window(c: str | Column, lo: _dt.date | Column, hi: _dt.date | Column) ->
     return F.coalesce(d.between(lo_c, hi_c), F.lit(False))
 
 
+def in_window_sql(expr: str, lo: _dt.date, hi: _dt.date) -> str:
+    """SQL text of ``in_window`` for a SQL expression and fixed bounds."""
+    return f"coalesce(to_date({expr}) BETWEEN DATE'{lo.isoformat()}' AND DATE'{hi.isoformat()}', false)"
+
+
 def report_months_of(c: str | Column, cutoff_day: int = DEFAULT_CUTOFF_DAY) -> Column:
     """Every report month whose window contains the calendar date of ``c``.
 

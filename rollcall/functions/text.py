@@ -66,6 +66,30 @@ def full_name(first: str | Column, last: str | Column, missing: str = MISSING_NA
     )
 
 
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal for ``s``; non-ASCII and control characters as \\u escapes."""
+    out = []
+    for ch in s:
+        if ch in "'\\":
+            out.append("\\" + ch)
+        elif ch.isascii() and ch.isprintable():
+            out.append(ch)
+        else:
+            out.append("\\u%04x" % ord(ch))
+    return "'" + "".join(out) + "'"
+
+
+def strip_whitespace_sql(expr: str) -> str:
+    """SQL text of ``strip_whitespace`` applied to the SQL expression ``expr``."""
+    return f"btrim({expr}, {sql_string(WHITESPACE)})"
+
+
+def null_if_token_sql(expr: str, tokens: tuple[str, ...] = NULL_TOKENS) -> str:
+    """SQL text of ``null_if_token`` applied to the SQL expression ``expr``."""
+    listed = ", ".join(sql_string(t) for t in tokens)
+    return f"CASE WHEN {expr} IN ({listed}) THEN NULL ELSE {expr} END"
+
+
 def canonical_email(c: str | Column) -> Column:
     """An e-mail's comparison form: stripped, then lower-cased by Unicode rules."""
     return F.lower(strip_whitespace(c))

@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import in_window
+from rollcall.functions.dates import in_window, in_window_sql
 from rollcall.operators.joins import collaborator_activity, resolve_collaborator_email
 from rollcall.sources.catalog import ModuleSpec
 from rollcall.specs import METRICS, WINDOW_METRICS, metric_column
@@ -100,9 +100,9 @@ def record_stats(records: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
         records.where(F.col("record_id").isNotNull())
         .groupBy(*KEY)
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            count_of(in_window("created", lo, hi)).alias("a"),
-            count_of(in_window("modified", lo, hi)).alias("b"),
+            F.expr("count(1) AS n"),
+            F.expr(f"CAST(sum(CASE WHEN {in_window_sql('created', lo, hi)} THEN 1 ELSE 0 END) AS BIGINT) AS a"),
+            F.expr(f"CAST(sum(CASE WHEN {in_window_sql('modified', lo, hi)} THEN 1 ELSE 0 END) AS BIGINT) AS b"),
         )
     )
 
@@ -146,15 +146,13 @@ def collaboration_contributions(
     credits = collaborator_credits(collaborators, directory, emails)
     stats = record_stats(records, lo, hi)
     joined = credits.join(stats, KEY, "left")
-    has_id = F.col("record_id").isNotNull()
-    m = F.col("m")
-    return joined.select(
+    return joined.selectExpr(
         "module",
         "record_id",
         "email",
-        F.when(has_id, m * F.coalesce(F.col("a"), F.lit(0))).otherwise(0).cast("bigint").alias("collab_created"),
-        F.when(has_id, m * F.coalesce(F.col("b"), F.lit(0))).otherwise(0).cast("bigint").alias("collab_modified"),
-        F.when(has_id, m * F.coalesce(F.col("n"), F.lit(1))).otherwise(0).cast("bigint").alias("collab_created_ytd"),
+        "CAST(CASE WHEN record_id IS NOT NULL THEN m * coalesce(a, 0) ELSE 0 END AS BIGINT) AS collab_created",
+        "CAST(CASE WHEN record_id IS NOT NULL THEN m * coalesce(b, 0) ELSE 0 END AS BIGINT) AS collab_modified",
+        "CAST(CASE WHEN record_id IS NOT NULL THEN m * coalesce(n, 1) ELSE 0 END AS BIGINT) AS collab_created_ytd",
     )
 
 
@@ -162,16 +160,15 @@ def own_contributions(
     records: DataFrame, lo: _dt.date, hi: _dt.date, emails: DataFrame | None = None
 ) -> DataFrame:
     """Each own record as 0/1 indicators of the three own metrics."""
-    has_id = F.col("record_id").isNotNull()
     rows = records.where(F.col("reported_by_email").isNotNull())
     if emails is not None:
         rows = rows.join(emails.withColumnRenamed("email", "reported_by_email"), "reported_by_email", "left_semi")
-    return rows.select(
+    return rows.selectExpr(
         "module",
-        F.col("reported_by_email").alias("email"),
-        (has_id & in_window("created", lo, hi)).cast("bigint").alias("created"),
-        (has_id & in_window("modified", lo, hi)).cast("bigint").alias("modified"),
-        has_id.cast("bigint").alias("created_ytd"),
+        "reported_by_email AS email",
+        f"CAST(record_id IS NOT NULL AND {in_window_sql('created', lo, hi)} AS BIGINT) AS created",
+        f"CAST(record_id IS NOT NULL AND {in_window_sql('modified', lo, hi)} AS BIGINT) AS modified",
+        "CAST(record_id IS NOT NULL AS BIGINT) AS created_ytd",
     )
 
 
@@ -189,23 +186,23 @@ def activity_contributions(
     is applied to own records at the scan and to collaborations before the
     record join, so the shuffles carry only those people's rows.
     """
-    zero = F.lit(0).cast("bigint")
-    own = own_contributions(records, lo, hi, emails).select(
+    zero = "CAST(0 AS BIGINT)"
+    own = own_contributions(records, lo, hi, emails).selectExpr(
         "module",
         "email",
         "created",
         "modified",
         "created_ytd",
-        zero.alias("collab_created"),
-        zero.alias("collab_modified"),
-        zero.alias("collab_created_ytd"),
+        f"{zero} AS collab_created",
+        f"{zero} AS collab_modified",
+        f"{zero} AS collab_created_ytd",
     )
-    collab = collaboration_contributions(collaborators, records, directory, lo, hi, emails).select(
+    collab = collaboration_contributions(collaborators, records, directory, lo, hi, emails).selectExpr(
         "module",
         "email",
-        zero.alias("created"),
-        zero.alias("modified"),
-        zero.alias("created_ytd"),
+        f"{zero} AS created",
+        f"{zero} AS modified",
+        f"{zero} AS created_ytd",
         "collab_created",
         "collab_modified",
         "collab_created_ytd",

@@ -26,11 +26,8 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
 
     Each task sums its own rows; only the two totals reach the driver.
     """
-    lengths = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
-    width = lengths[0] if lengths else F.lit(0)
-    for x in lengths[1:]:
-        width = width + x
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("bigint")).alias("bytes")).first()
+    lengths = [f"coalesce(octet_length(CAST(`{c}` AS STRING)), 0)" for c in df.columns] or ["0"]
+    row = df.agg(F.expr("count(1) AS rows"), F.expr(f"CAST(sum({' + '.join(lengths)}) AS BIGINT) AS bytes")).first()
     return int(row["rows"]), int(row["bytes"] or 0)
 
 

@@ -17,33 +17,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import full_name, strip_whitespace
+from rollcall.functions.text import (
+    MISSING_NAME_PART,
+    null_if_token_sql,
+    sql_string,
+    strip_whitespace,
+    strip_whitespace_sql,
+)
 from rollcall.operators.cleaning import PLACEHOLDER_NAMES, scan_null_tokens
 
 
 def unit_roster(sheet: DataFrame) -> DataFrame:
     """(unit, job_class, name, email), one row per kept sheet row, repeats included."""
-    s = scan_null_tokens(sheet.select("unit_no", "job_class", "name", "e_mail"))
-    name = strip_whitespace("name")
-    email = strip_whitespace("e_mail")
-    return s.select(
-        F.col("unit_no").alias("unit"),
-        "job_class",
-        name.alias("name"),
-        email.alias("email"),
-    ).where(
-        F.col("name").isNotNull()
-        & ~F.col("name").isin(*PLACEHOLDER_NAMES)
-        & F.col("email").isNotNull()
-    )
+    name = strip_whitespace_sql(null_if_token_sql("name"))
+    email = strip_whitespace_sql(null_if_token_sql("e_mail"))
+    placeholders = ", ".join(sql_string(p) for p in PLACEHOLDER_NAMES)
+    return sheet.selectExpr(
+        f"{null_if_token_sql('unit_no')} AS unit",
+        f"{null_if_token_sql('job_class')} AS job_class",
+        f"{name} AS name",
+        f"{email} AS email",
+    ).where(f"name IS NOT NULL AND name NOT IN ({placeholders}) AND email IS NOT NULL")
 
 
 def name_roster(sheet: DataFrame) -> DataFrame:
     """(full_name, email), one row per sheet row with an e-mail, repeats included."""
-    s = scan_null_tokens(sheet.select("first_name", "last_name", "email_address"))
-    return s.where(F.col("email_address").isNotNull()).select(
-        full_name("first_name", "last_name").alias("full_name"),
-        strip_whitespace("email_address").alias("email"),
+    missing = sql_string(MISSING_NAME_PART)
+    return (
+        sheet.selectExpr(
+            f"{null_if_token_sql('first_name')} AS first_name",
+            f"{null_if_token_sql('last_name')} AS last_name",
+            f"{null_if_token_sql('email_address')} AS email_address",
+        )
+        .where("email_address IS NOT NULL")
+        .selectExpr(
+            f"concat(coalesce(first_name, {missing}), ' ', coalesce(last_name, {missing})) AS full_name",
+            f"{strip_whitespace_sql('email_address')} AS email",
+        )
     )
 
 
