@@ -49,9 +49,19 @@ def broadcast_if_bounded(
     return F.broadcast(df) if is_bounded(df, max_rows, max_bytes) else df
 
 
-def user_directory(users: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Active accounts projected to the two columns joins need, broadcast if bounded."""
+def user_directory(
+    users: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS, emails: DataFrame | None = None
+) -> DataFrame:
+    """Active accounts projected to the two columns joins need, broadcast if bounded.
+
+    With ``emails`` (one column named ``email``), only those people's
+    accounts are kept before the size check: a report needs only its roster's
+    accounts, which stay small however large the whole directory grows, so
+    collaborators can then be resolved without shuffling them by name.
+    """
     active = active_users(users).select("full_name", "email")
+    if emails is not None:
+        active = active.join(emails, "email", "left_semi").select("full_name", "email")
     return broadcast_if_bounded(active, max_rows) if max_rows else active
 
 

@@ -74,10 +74,12 @@ class ReportRun:
         raise ValueError(f"no roster for agency {spec.name!r}")
 
     def contributions(self, emails: DataFrame | None = None) -> DataFrame:
+        """Contribution rows of everyone, or only of ``emails`` (see ``counts.activity_contributions``)."""
+        directory = self.directory if emails is None else user_directory(self.inputs.users, self.broadcast_rows, emails)
         return C.activity_contributions(
             self.inputs.records,
             self.inputs.collaborators,
-            self.directory,
+            directory,
             self.period.lo,
             self.period.hi,
             emails,
