@@ -11,12 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import packing, quality, sharding
+from rollcall.llm import packing, quality, search, sharding
+from rollcall.llm.licenses import license_notices, notice_table
 from rollcall.llm.near_copies import near_copies
 from rollcall.llm.passages import repeated_passages
 from rollcall.llm.personal_data import SpanModel, find_personal_data
+from rollcall.llm.pieces import segment
+from rollcall.llm.token_counts import count_through_edits
 
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +67,25 @@ def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
 def passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a shorter document has too."""
     return repeated_passages(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches of every fiftieth document among all documents."""
+    docs = _table(spark, root, "documents")
+    return search.best_matches(docs, docs.where("doc_id % 50 = 0"))
+
+
+def edited_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document before and after its repeated lines are deleted."""
+    return count_through_edits(_table(spark, root, "documents"), _vocabulary(RANKS))
+
+
+def documents_with_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in documents."""
+    return license_notices(_table(spark, root, "documents"), notice_table(spark))
+
+
+def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """The three best segmentations of each document, as counts and checksums."""
+    found = segment(_table(spark, root, "documents"), _vocabulary(PIECES))
+    return found.select("doc_id", "rank", "score", F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "lossless")
