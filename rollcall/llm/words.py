@@ -1,7 +1,7 @@
 """Words, lines and word shingles of many texts at once, as flat arrays.
 
 Functions that run in Spark's Python workers read Arrow batches.  They cut each
-batch into slices of a few megabytes of text and work on the bytes of a whole
+batch into slices of about a megabyte of text and work on the bytes of a whole
 slice with numpy, so memory is bounded by the slice, or by one text if that is
 longer.  Modules with such functions are pickled by value: executors need no
 installed copy of this package.
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15 | 1
