@@ -66,6 +66,11 @@ def in_window(c: str | Column, lo: _dt.date | Column, hi: _dt.date | Column) ->
     return F.coalesce(d.between(lo_c, hi_c), F.lit(False))
 
 
+def within(c: str | Column, lo: _dt.date, hi: _dt.date) -> Column:
+    """``in_window`` for filters: null dates give null, so Spark can push the range to the scan."""
+    return to_calendar_date(c).between(date_lit(lo), date_lit(hi))
+
+
 def in_window_sql(expr: str, lo: _dt.date, hi: _dt.date) -> str:
     """SQL text of ``in_window`` for a SQL expression and fixed bounds."""
     return f"coalesce(to_date({expr}) BETWEEN DATE'{lo.isoformat()}' AND DATE'{hi.isoformat()}', false)"

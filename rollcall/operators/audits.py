@@ -329,7 +329,7 @@ def report_layout(catalog: DataFrame, period: Period, specs: Sequence[AgencySpec
         ident = list(spec.headers)
         lead = ident[: spec.flag_position] + [FLAG_HEADER] + ident[spec.flag_position :]
         fixed = lead + [f"{TOTAL_PREFIX} {METRIC_SUFFIXES[m].format(P=period.header_label)}" for m in METRICS]
-        fixed_rows = catalog.limit(1).select(
+        fixed_rows = catalog.sparkSession.range(1).select(
             F.explode(F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(h).alias("column_name")) for i, h in enumerate(fixed)])).alias("r")
         ).select(F.col("r.position").alias("position"), F.col("r.column_name").alias("column_name"))
         mod_rows = labels.select(
@@ -419,5 +419,5 @@ def entry_lag_profile(records: DataFrame, catalog: DataFrame, accuracy: int = 10
         "module",
         "label",
         "records",
-        *[F.col(c).cast("int").alias(c) for c in ("median_lag_days", "p90_lag_days", "max_lag_days")],
+        *[F.when(F.col("records") > 0, F.col(c)).cast("int").alias(c) for c in ("median_lag_days", "p90_lag_days", "max_lag_days")],
     )

@@ -33,7 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import in_window, in_window_sql
+from rollcall.functions.dates import in_window_sql, within
 from rollcall.operators.joins import collaborator_activity, resolve_collaborator_email
 from rollcall.sources.catalog import ModuleSpec
 from rollcall.specs import METRICS, WINDOW_METRICS, metric_column
@@ -79,7 +79,7 @@ def count_in_window(
     ``n`` counts the qualifying rows with a non-null record id.
     """
     return (
-        activity.where(F.col("email").isNotNull() & in_window(date_column, lo, hi))
+        activity.where(F.col("email").isNotNull() & within(date_column, lo, hi))
         .groupBy("module", "email")
         .agg(F.count("record_id").alias(name))
     )

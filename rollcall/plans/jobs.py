@@ -13,8 +13,6 @@ the module catalog, which is configuration.
 from __future__ import annotations
 
 import datetime as _dt
-import threading
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,7 +178,7 @@ def period_labels(spark: SparkSession, root: str) -> DataFrame:
 def date_window_filter(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Records created inside the reporting window, all columns."""
     p = _period(as_of)
-    return Inputs(spark, root).records.where(D.in_window("created", p.lo, p.hi))
+    return Inputs(spark, root).records.where(D.within("created", p.lo, p.hi))
 
 
 # ---------------------------------------------------------------- joins
@@ -539,34 +537,18 @@ def report_rerun_after_stop(spark: SparkSession, root: str, output_root: str | N
     )
 
 
-def _stopped_write(spark: SparkSession, report: DataFrame, root: str, label: str, after_s: float = 0.2) -> None:
-    """Start writing ``report`` and cancel the job shortly after it starts."""
-    sc = spark.sparkContext
-    group = f"rollcall-stopped-{time.time_ns()}"
-    done = threading.Event()
-    errors: list[BaseException] = []
-
-    def target():
-        try:
-            sc.setJobGroup(group, "write to be stopped", interruptOnCancel=True)
-            write_report(report, root, label)
-        except BaseException as e:
-            errors.append(e)
-        finally:
-            done.set()
-
-    from pyspark import InheritableThread
-
-    t = InheritableThread(target=target)
-    t.start()
-    deadline = time.time() + 60
-    while not done.is_set() and time.time() < deadline:
-        if sc.statusTracker().getJobIdsForGroup(group):
-            time.sleep(after_s)
-            sc.cancelJobGroup(group)
-            break
-        time.sleep(0.01)
-    t.join(timeout=120)
+def _stopped_write(spark: SparkSession, report: DataFrame, root: str, label: str) -> None:
+    """Start writing ``report`` and fail partway: a last row raises an error as it is written."""
+    stopped = "stopped on purpose"
+    first, *rest = report.schema.fields
+    last = spark.range(1).select(F.raise_error(F.lit(stopped)).cast(first.dataType).alias(first.name), *[F.lit(None).cast(f.dataType).alias(f.name) for f in rest])
+    try:
+        write_report(report.union(last), root, label)
+    except Exception as e:
+        if stopped not in str(e):
+            raise
+    else:
+        raise RuntimeError("the write was to be stopped but finished")
 
 
 def workbook_scan(spark: SparkSession, root: str, sheet: str = "Sheet1", header_row: int = 0, table: str = "unit_staff_sheet") -> DataFrame:

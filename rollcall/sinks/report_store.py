@@ -9,18 +9,27 @@ and rerunning a month gives the same contents as running it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD = "period"
+MONTH_IN_HEADER = re.compile(r"\b[A-Z][a-z]{2}-[0-9]{4}\b")
 
 
 def write_report(report: DataFrame, root: str, period_label: str, fmt: str = "parquet") -> None:
-    """Write ``report`` as partition ``period=period_label`` of ``root``, replacing only it."""
+    """Write ``report`` as partition ``period=period_label`` of ``root``, replacing only it.
+
+    A dynamic overwrite leaves a month alone for which there are no rows, so an
+    empty report is then written over the month itself.
+    """
     if PERIOD in report.columns:
         raise ValueError(f"report already has a {PERIOD!r} column")
+    counted = Observation()
     (
-        report.withColumn(PERIOD, F.lit(period_label))
+        report.observe(counted, F.count(F.lit(1)).alias("rows"))
+        .withColumn(PERIOD, F.lit(period_label))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
@@ -28,6 +37,12 @@ def write_report(report: DataFrame, root: str, period_label: str, fmt: str = "pa
         .format(fmt)
         .save(root)
     )
+    if not counted.get.get("rows") and report.isEmpty():
+        report.limit(0).write.mode("overwrite").option("header", "true").format(fmt).save(_month(root, period_label))
+
+
+def _month(root: str, period_label: str) -> str:
+    return f"{root.rstrip('/')}/{PERIOD}={period_label}"
 
 
 def write_periods(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -43,14 +58,16 @@ def write_periods(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
 
 
 def read_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """All written months of one agency, with ``period`` as a string column."""
-    reader = spark.read.format(fmt).option("header", "true")
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "false")
-    df = reader.option("basePath", root).load(root)
-    return df.withColumn(PERIOD, F.col(PERIOD).cast("string"))
+    """All written months of one agency, with ``period`` as a string column.
+
+    Headers that name a month differ from month to month, so only the other
+    columns are read; ``read_report`` gives a month with all of its columns.
+    """
+    df = spark.read.format(fmt).option("header", "true").option("basePath", root).load(root)
+    lasting = [F.col(f"`{c}`") for c in df.columns if c != PERIOD and not MONTH_IN_HEADER.search(c)]
+    return df.select(*lasting, F.col(PERIOD).cast("string"))
 
 
 def read_report(spark: SparkSession, root: str, period_label: str, fmt: str = "parquet") -> DataFrame:
-    """One month of one agency; the partition filter prunes every other month's files."""
-    return read_reports(spark, root, fmt).where(F.col(PERIOD) == F.lit(period_label)).drop(PERIOD)
+    """One month of one agency, under its own headers."""
+    return spark.read.format(fmt).option("header", "true").load(_month(root, period_label))

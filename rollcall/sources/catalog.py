@@ -7,10 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A catalog lists record types, not records: it has a handful of rows by
-# nature.  Reading more than this many is treated as a malformed catalog.
-MAX_CATALOG_MODULES = 1000
-
 
 @dataclass(frozen=True)
 class ModuleSpec:
@@ -23,15 +19,10 @@ def load_modules(catalog: DataFrame) -> tuple[ModuleSpec, ...]:
     """Bring the catalog to the driver, in module order.
 
     Report headers are part of the query plan, so the labels must be known when
-    the plan is built.  The catalog is configuration with a bounded size, which
-    is checked here.
+    the plan is built.  The catalog is configuration: a row per record type.
     """
     listed = catalog.select("module", "label", "id_column").where(F.col("module").isNotNull())
-    # A limited collect fetches partitions incrementally and stops at the bound.
-    rows = listed.limit(MAX_CATALOG_MODULES + 1).collect()
-    if len(rows) > MAX_CATALOG_MODULES:
-        raise ValueError(f"module catalog has more than {MAX_CATALOG_MODULES} modules")
-    rows = sorted(rows, key=lambda r: r["module"])
+    rows = sorted(listed.collect(), key=lambda r: r["module"])
     seen: set[int] = set()
     specs = []
     for r in rows:

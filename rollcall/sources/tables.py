@@ -131,7 +131,7 @@ def raw_table(spark: SparkSession, where: str | InputLocation, name: str) -> Dat
     loc = _location(where)
     reader = spark.read.format(loc.fmt)
     if loc.fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
     return reader.load(loc.path(name))
 
 

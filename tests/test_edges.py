@@ -281,3 +281,26 @@ def test_groupings_combine_before_shuffling(spark):
         below = "\n".join(lines[i + 1 : i + 4])
         if "Exchange" in below:
             assert "partial_" in "\n".join(lines[i + 1 : i + 6]), "\n".join(lines[i : i + 6])
+
+
+def test_each_month_reads_back_under_its_own_headers(spark, tmp_path, sf0001):
+    from rollcall.sinks.report_store import read_report
+
+    out = str(tmp_path / "months")
+    october, november = Period.of("2026-11-15"), Period.of("2026-12-15")
+    reports = {p: jobs.unit_staff_report(spark, sf0001, p) for p in (october, november)}
+    for period, report in reports.items():
+        write_report(report, out, period.output_label)
+    for period, report in reports.items():
+        back = read_report(spark, out, period.output_label)
+        assert back.columns == report.columns
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, report.collect()))
+    write_report(reports[october].where("false"), out, october.output_label)
+    assert read_report(spark, out, october.output_label).isEmpty()
+    assert not read_report(spark, out, november.output_label).isEmpty()
+
+
+def test_window_filters_reach_the_scan(spark, sf0001):
+    for job in (jobs.date_window_filter, jobs.created_in_period, jobs.modified_in_period):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(" in plan.split("PushedFilters", 1)[1].split("]")[0], job
