@@ -164,29 +164,25 @@ def _per_catalog_module(catalog: DataFrame, per_module: DataFrame, metrics: Sequ
 def duplicate_record_keys(records: DataFrame, collaborators: DataFrame) -> DataFrame:
     """Keys on two or more record rows: rows, distinct rows (all columns, nulls equal), collaborator rows.
 
-    The repeated keys are found on the key columns alone; only records with
-    such a key are then compared on all columns, so long text columns are
-    shuffled for the duplicates only.
+    Rows are compared by a SHA-256 digest computed at the scan, so one pass
+    over the records suffices and only keys and digests are shuffled.
     """
     key = ["module", "record_id"]
+    whole_row = F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in RECORD_COLUMNS])), 256)
     repeated = (
         records.where(F.col("record_id").isNotNull())
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+        .select(*key, whole_row.alias("_digest"))
+        .groupBy(*key, "_digest").agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(*key).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("rows") >= 2)
     )
-    dups = records.join(repeated.select(*key), key, "left_semi")
-    distinct_rows = (
-        dups.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    )
     collab = (
         collaborators.where(F.col("record_id").isNotNull())
         .join(repeated.select(*key), key, "left_semi")
         .groupBy(*key).agg(F.count(F.lit(1)).alias("collaborator_rows"))
     )
     return (
-        repeated.join(distinct_rows, key, "inner")
-        .join(collab, key, "left")
+        repeated.join(collab, key, "left")
         .select(
             *key,
             F.col("rows").cast("bigint"),

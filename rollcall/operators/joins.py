@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.cleaning import active_users
@@ -120,13 +120,18 @@ def roster_left_join(roster: DataFrame, counts: Sequence[DataFrame], key: str =
 def combine_module_reports(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full-outer-join per-module tables on all identity columns.
 
-    Rows repeated on the keys multiply, as any join on non-unique keys does.
-    Null keys never match, so fill them before combining.
+    Rows repeated on the keys are numbered within each table and matched one to
+    one, so a person listed twice stays two rows.  Null keys never match, so
+    fill them before combining.
     """
-    tables = list(tables)
-    if not tables:
+    numbered = []
+    for t in tables:
+        values = [c for c in t.columns if c not in keys]
+        order = Window.partitionBy(*keys).orderBy(*(values or keys))
+        numbered.append(t.withColumn("_copy", F.row_number().over(order)))
+    if not numbered:
         raise ValueError("no tables to combine")
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.join(t, list(keys), "full_outer")
-    return out
+    out = numbered[0]
+    for t in numbered[1:]:
+        out = out.join(t, [*keys, "_copy"], "full_outer")
+    return out.drop("_copy")

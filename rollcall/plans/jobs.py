@@ -28,7 +28,7 @@ from rollcall.operators.profile import column_width_profile as width_profile
 from rollcall.operators.report import FLAG, module_columns
 from rollcall.plans import reports as R
 from rollcall.plans import rosters as RO
-from rollcall.session import work_dir
+from rollcall.session import ensure_checkpoint_dir, work_dir
 from rollcall.sinks.report_store import read_report, read_reports, write_report
 from rollcall.sources.catalog import module_catalog_scan as catalog_scan
 from rollcall.sources.tables import REQUIRED, Inputs, raw_table
@@ -301,8 +301,13 @@ def module_staff_entries(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 
 def combine_module_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per-module roster tables full-outer-joined on the roster columns."""
-    entries = module_staff_entries(spark, root, as_of)
+    """Per-module roster tables full-outer-joined on the roster columns.
+
+    The counts are checkpointed, so all modules' tables read them instead of
+    the exports.
+    """
+    ensure_checkpoint_dir(spark)
+    entries = module_staff_entries(spark, root, as_of).checkpoint()
     run = _run(spark, root, as_of)
     keys = ["unit", "job_class", "name", "email"]
     tables = []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import counts as C
-from rollcall.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, is_bounded, user_directory
+from rollcall.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, is_bounded, user_directory
 from rollcall.operators.report import FLAG, compile_report, layout, roster_counts, sort_columns
 from rollcall.plans.rosters import name_roster, unit_roster
 from rollcall.sinks.report_store import read_report, read_reports, write_periods, write_report
@@ -85,6 +85,11 @@ class ReportRun:
             emails,
         )
 
+    @property
+    def pivot_broadcast_rows(self) -> int:
+        """How many pivot rows (an e-mail and a number per module and metric) may be broadcast."""
+        return DEFAULT_BROADCAST_BYTES // (8 * len(METRICS) * max(1, len(self.modules)) + 64)
+
     def roster_emails(self, rosters: Sequence[DataFrame]) -> tuple[DataFrame, bool]:
         """E-mails of ``rosters`` (one column) and whether their row count was proven bounded.
 
@@ -95,15 +100,15 @@ class ReportRun:
         for r in rosters[1:]:
             emails = emails.unionByName(r.select("email"))
         emails = emails.where(F.col("email").isNotNull())
-        if is_bounded(emails, ROSTER_BROADCAST_ROWS):
+        if is_bounded(emails, min(ROSTER_BROADCAST_ROWS, self.pivot_broadcast_rows)):
             return F.broadcast(emails), True
         return emails.distinct(), False
 
     def roster_pivot(self, rosters: Sequence[DataFrame]) -> DataFrame:
         """Per-person pivot restricted to the e-mails of ``rosters``.
 
-        When the rosters are proven small, the pivot (one row per roster
-        e-mail at most) is marked for broadcast into the roster join.
+        When the rosters are so small that a pivot with a row for each of their
+        e-mails fits the bound, it is marked for broadcast into the roster join.
         """
         emails, bounded = self.roster_emails(rosters)
         pivot = C.module_metric_pivot(self.contributions(emails), self.modules)

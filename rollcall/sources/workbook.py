@@ -205,6 +205,7 @@ def decode_sheet(content: bytes, path: str, sheet: str, schema: T.StructType, he
     wb = Workbook(content)
     columns: dict[str, list] = {f.name: [] for f in schema.fields}
     positions: dict[str, int] | None = None
+    filled = header_row + 1
     for row_no, cells in wb.rows(sheet):
         if row_no <= header_row:
             continue
@@ -219,6 +220,10 @@ def decode_sheet(content: bytes, path: str, sheet: str, schema: T.StructType, he
             continue
         if not cells:
             continue
+        # Blank rows between data rows are rows of nulls; the sheet may leave them out.
+        for f in schema.fields:
+            columns[f.name].extend([None] * (row_no - filled - 1))
+        filled = row_no
         for f in schema.fields:
             columns[f.name].append(_convert(cells.get(positions[f.name]), f.dataType, f"{path} row {row_no} {f.name}"))
     if positions is None:

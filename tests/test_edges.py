@@ -218,11 +218,11 @@ def test_broadcast_only_when_measured_small(spark):
     assert "strategy=broadcast" not in kept._jdf.queryExecution().analyzed().toString()
 
 
-def test_duplicated_roster_row_multiplies_in_the_per_module_route(spark):
+def test_duplicated_roster_row_stays_two_rows_in_the_per_module_route(spark):
     t = golden_tables()
     t["unit_staff_sheet"] = [unit_row("1", "Worker", "Bo Park", "bo@example.org")] * 2
     root = write_tables(spark, t)
-    assert jobs.combine_module_reports(spark, root, as_of="2022-06-15").count() == 2**6
+    assert jobs.combine_module_reports(spark, root, as_of="2022-06-15").count() == 2
     assert jobs.unit_staff_report(spark, root, as_of="2022-06-15").count() == 2
 
 
@@ -304,3 +304,17 @@ def test_window_filters_reach_the_scan(spark, sf0001):
     for job in (jobs.date_window_filter, jobs.created_in_period, jobs.modified_in_period):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(" in plan.split("PushedFilters", 1)[1].split("]")[0], job
+
+
+def test_pivot_broadcast_bound_shrinks_with_more_modules(spark):
+    root = write_tables(spark, golden_tables())
+    run = ReportRun(spark, root, Period.of("2022-06-15"))
+    before = run.pivot_broadcast_rows
+    run.modules = list(run.modules) * 100
+    assert 50 * run.pivot_broadcast_rows < before
+
+
+def test_duplicate_record_keys_shuffles_digests_instead_of_descriptions(spark):
+    plan = jobs.duplicate_record_keys(spark, write_tables(spark, golden_tables()))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert shuffles and not any("description" in line for line in shuffles)

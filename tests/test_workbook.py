@@ -90,6 +90,7 @@ def test_cells_of_every_kind(spark):
     rows = read_workbooks(spark, f"{d}/*.xlsx", "Data", SCHEMA, header_row=2).collect()
     assert [tuple(r) for r in rows] == [
         ("Ada Lin", "12", 0.5, _dt.date(2022, 5, 31), _dt.datetime(2022, 5, 31, 12, 0), True, 7),
+        (None,) * 7,  # row 5 of the sheet is blank
         (" pad\r ", "State", None, None, None, False, None),
     ]
 
@@ -108,3 +109,11 @@ def test_missing_column_and_sheet_are_errors(spark):
         read_workbooks(spark, f"{d}/*.xlsx", "Data", wider, header_row=2).collect()
     with pytest.raises(Exception, match="Nope"):
         read_workbooks(spark, f"{d}/*.xlsx", "Nope", SCHEMA, header_row=2).collect()
+
+
+def test_blank_rows_between_data_rows_are_rows_of_nulls(spark):
+    cell = lambda row, text: f'<row r="{row}"><c r="A{row}" t="inlineStr"><is><t>{text}</t></is></c></row>'
+    # Row 3 is blank, row 4 is left out of the file, and row 6 is blank after the last data row.
+    d = _folder(build(cell(1, "Name") + cell(2, "a") + '<row r="3"/>' + cell(5, "b") + '<row r="6"/>', SHARED))
+    rows = read_workbooks(spark, f"{d}/*.xlsx", "Data", T.StructType([T.StructField("Name", T.StringType())])).collect()
+    assert [r.Name for r in rows] == ["a", None, None, "b"]
