@@ -1,41 +1 @@
 """Scalar column expressions: text cleaning and date arithmetic."""
-
-from rollcall.functions.dates import (
-    date_lit,
-    header_label,
-    in_window,
-    output_label,
-    report_month,
-    report_months_of,
-    to_calendar_date,
-    window_hi,
-    window_lo,
-)
-from rollcall.functions.text import (
-    MISSING_NAME_PART,
-    NULL_TOKENS,
-    WHITESPACE,
-    canonical_email,
-    full_name,
-    null_if_token,
-    strip_whitespace,
-)
-
-__all__ = [
-    "MISSING_NAME_PART",
-    "NULL_TOKENS",
-    "WHITESPACE",
-    "canonical_email",
-    "date_lit",
-    "full_name",
-    "header_label",
-    "in_window",
-    "null_if_token",
-    "output_label",
-    "report_month",
-    "report_months_of",
-    "strip_whitespace",
-    "to_calendar_date",
-    "window_hi",
-    "window_lo",
-]

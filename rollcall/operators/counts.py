@@ -210,16 +210,6 @@ def activity_contributions(
     return own.unionByName(collab)
 
 
-def restrict_to_emails(contributions: DataFrame, emails: DataFrame) -> DataFrame:
-    """Keep contribution rows whose e-mail appears in ``emails`` (a one-column frame).
-
-    Used by the reports, which only show roster people: dropping everyone
-    else before the aggregation shrinks the shuffle to the roster's share.
-    """
-    keys = emails.select(F.col(emails.columns[0]).alias("email")).where(F.col("email").isNotNull()).distinct()
-    return contributions.join(keys, "email", "left_semi")
-
-
 def activity_counts(contributions: DataFrame) -> DataFrame:
     """Six counts per (module, email), 0 where nothing qualifies."""
     return contributions.groupBy("module", "email").agg(
@@ -246,11 +236,6 @@ def module_metric_pivot(contributions: DataFrame, modules: Sequence[ModuleSpec])
     return contributions.groupBy("email").agg(*aggs)
 
 
-def pivot_from_counts(counts: DataFrame, modules: Sequence[ModuleSpec]) -> DataFrame:
-    """``module_metric_pivot`` computed from an ``activity_counts`` table."""
-    return module_metric_pivot(counts, modules)
-
-
 def total_sql(modules: Sequence[ModuleSpec]) -> dict[str, str]:
     """SQL of each metric summed over the modules; own and collaborated never mix."""
     out = {}
@@ -260,10 +245,6 @@ def total_sql(modules: Sequence[ModuleSpec]) -> dict[str, str]:
     return out
 
 
-def total_columns(modules: Sequence[ModuleSpec]) -> dict[str, Column]:
-    return {m: F.expr(e) for m, e in total_sql(modules).items()}
-
-
 def row_totals(pivot: DataFrame, modules: Sequence[ModuleSpec]) -> DataFrame:
     """Per e-mail, the six totals over all modules."""
     totals = total_sql(modules)

@@ -95,7 +95,3 @@ def compile_report(
     if sort:
         rows = rows.orderBy(*sort_columns(spec))
     return rows.selectExpr(*[f"{quote(w)} AS {quote(h)}" for w, h in layout(spec, modules, period)])
-
-
-def report_headers(spec: AgencySpec, modules: Sequence[ModuleSpec], period: Period) -> list[str]:
-    return [h for _, h in layout(spec, modules, period)]

@@ -9,7 +9,6 @@ once.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -18,13 +17,12 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import counts as C
 from rollcall.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, is_bounded, user_directory
-from rollcall.operators.report import FLAG, compile_report, layout, roster_counts, sort_columns
+from rollcall.operators.report import FLAG, compile_report, layout, roster_counts
 from rollcall.plans.rosters import name_roster, unit_roster
 from rollcall.sinks.report_store import read_report, read_reports, write_periods, write_report
 from rollcall.sources.catalog import ModuleSpec, load_modules
 from rollcall.sources.tables import InputLocation, Inputs
 from rollcall.functions import dates as D
-from rollcall.functions.dates import report_months_of
 from rollcall.specs import METRICS, NAME_AGENCY, UNIT_AGENCY, WINDOW_METRICS, AgencySpec, Period
 
 # Rosters are hand-kept staff lists; above this many distinct e-mails the
@@ -192,77 +190,58 @@ def written_summary(spark: SparkSession, output_roots: dict[str, str], period: P
     return out
 
 
-def window_totals_by_month(
-    run: ReportRun, months: Sequence[_dt.date], cutoff_day: int, emails: DataFrame
-) -> DataFrame:
-    """(email, month, created, modified, collab_created, collab_modified) for many report months.
+def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataFrame) -> DataFrame:
+    """A row per e-mail with the totals of many report months next to each other.
 
-    Each activity date is expanded to the (at most two) report months whose
-    windows contain it, so records and collaborations are scanned and
-    shuffled once for all months instead of once per month.  ``emails`` (one
-    column, already bounded or broadcast) limits the people counted.
+    Window totals end in the month's place in ``periods`` (``created_0``); the
+    whole-export totals are the same in every month.  All are conditional sums
+    of one count, so the exports are read, shuffled and joined once however many
+    months there are.  ``emails`` (one column) limits the people counted.
     """
-    month_lits = [F.lit(m) for m in months]
-
-    def months_of(col: str):
-        return F.filter(report_months_of(col, cutoff_day), lambda m: m.isin(*month_lits))
-
-    has_id = F.col("record_id").isNotNull()
-    records = run.inputs.records.where(has_id)
-    own = (
-        records.join(emails.withColumnRenamed("email", "reported_by_email"), "reported_by_email", "left_semi")
-        .select(
-            F.col("reported_by_email").alias("email"),
-            months_of("created").alias("c_months"),
-            months_of("modified").alias("m_months"),
-        )
-        .select("email", F.explode(F.array_union("c_months", "m_months")).alias("month"), "c_months", "m_months")
-        .select(
-            "email",
-            "month",
-            F.array_contains("c_months", F.col("month")).cast("bigint").alias("created"),
-            F.array_contains("m_months", F.col("month")).cast("bigint").alias("modified"),
-            F.lit(0).cast("bigint").alias("collab_created"),
-            F.lit(0).cast("bigint").alias("collab_modified"),
-        )
-    )
-    # Per record key and month: copies created (a) and modified (b) in that month's window.
-    stats = (
-        records.select(
-            "module",
-            "record_id",
-            months_of("created").alias("c_months"),
-            months_of("modified").alias("m_months"),
-        )
-        .select("module", "record_id", F.explode(F.array_union("c_months", "m_months")).alias("month"), "c_months", "m_months")
-        .groupBy("module", "record_id", "month")
-        .agg(
-            C.count_of(F.array_contains("c_months", F.col("month"))).alias("a"),
-            C.count_of(F.array_contains("m_months", F.col("month"))).alias("b"),
-        )
+    records, collaborators = run.inputs.records, run.inputs.collaborators.where("record_id IS NOT NULL")
+    window = {
+        f"{metric}_{i}": D.in_window_sql(metric, p.lo, p.hi)
+        for i, p in enumerate(periods)
+        for metric in ("created", "modified")
+    }
+    copies = (
+        records.where("record_id IS NOT NULL")
+        .groupBy(*C.KEY)
+        .agg(F.expr("count(1) AS ytd"), *[F.expr(f"count_if({test}) AS {name}") for name, test in window.items()])
     )
-    credits = C.collaborator_credits(run.inputs.collaborators, run.directory).where(has_id)
-    credits = credits.join(emails, "email", "left_semi")
-    collab = credits.join(stats, ["module", "record_id"], "inner").select(
+    directory = user_directory(run.inputs.users, run.broadcast_rows, emails)
+    credits = C.collaborator_credits(collaborators, directory, emails)
+    # An orphan collaboration counts once in the whole-export total and in no window.
+    collab = credits.join(copies, C.KEY, "left").selectExpr(
         "email",
-        "month",
-        F.lit(0).cast("bigint").alias("created"),
-        F.lit(0).cast("bigint").alias("modified"),
-        (F.col("m") * F.col("a")).cast("bigint").alias("collab_created"),
-        (F.col("m") * F.col("b")).cast("bigint").alias("collab_modified"),
+        "0L AS created_ytd",
+        "m * coalesce(ytd, 1L) AS collab_created_ytd",
+        *[f"0L AS {name}" for name in window],
+        *[f"m * coalesce({name}, 0L) AS collab_{name}" for name in window],
     )
-    return (
-        own.unionByName(collab)
-        .groupBy("email", "month")
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in WINDOW_METRICS])
+    own = (
+        records.where("record_id IS NOT NULL")
+        .join(emails.withColumnRenamed("email", "reported_by_email"), "reported_by_email", "left_semi")
+        .selectExpr(
+            "reported_by_email AS email",
+            "1L AS created_ytd",
+            "0L AS collab_created_ytd",
+            *[f"CAST({test} AS BIGINT) AS {name}" for name, test in window.items()],
+            *[f"0L AS collab_{name}" for name in window],
+        )
     )
+    sums = own.unionByName(collab)
+    return sums.groupBy("email").agg(*[F.sum(c).alias(c) for c in sums.columns if c != "email"])
 
 
-def _single_cutoff(periods: Sequence[Period]) -> int:
-    cutoffs = {p.cutoff_day for p in periods}
-    if len(cutoffs) != 1:
-        raise ValueError("all periods must share one cut-off day")
-    return cutoffs.pop()
+def totals_by_month(run: ReportRun, periods: Sequence[Period], emails: DataFrame) -> DataFrame:
+    """(email, month, six metrics): ``totals_side_by_side`` with a row per month."""
+    months = [
+        f"DATE'{p.month.isoformat()}', " + ", ".join(f"{metric}_{i}" for metric in WINDOW_METRICS)
+        for i, p in enumerate(periods)
+    ]
+    by_month = f"stack({len(periods)}, {', '.join(months)}) AS (month, {', '.join(WINDOW_METRICS)})"
+    return totals_side_by_side(run, periods, emails).selectExpr("email", "created_ytd", "collab_created_ytd", by_month)
 
 
 def report_backfill(
@@ -271,7 +250,7 @@ def report_backfill(
     periods: Sequence[Period],
     output_root: str | None = None,
 ) -> DataFrame:
-    """Unit-agency report rows for many months in one pass over the exports.
+    """Unit-agency report rows for many months from one count of activity.
 
     The result is a long table: period, unit, name, email, the six totals and
     the flag, one row per (month, roster row).  With ``output_root``, each
@@ -279,30 +258,19 @@ def report_backfill(
     """
     if not periods:
         raise ValueError("no periods to backfill")
-    cutoff = _single_cutoff(periods)
+    periods = sorted({p.month: p for p in periods}.values(), key=lambda p: p.month)
     run = ReportRun(spark, where, periods[-1])
     roster = run.unit_roster
-    months = sorted({p.month for p in periods})
     emails, _ = run.roster_emails([roster])
-    window_totals = window_totals_by_month(run, months, cutoff, emails)
-    # Whole-export totals do not depend on the month: computed once.
-    ytd = (
-        run.contributions(emails)
-        .groupBy("email")
-        .agg(
-            F.sum("created_ytd").cast("bigint").alias("created_ytd"),
-            F.sum("collab_created_ytd").cast("bigint").alias("collab_created_ytd"),
-        )
-    )
+    totals = totals_by_month(run, periods, emails)
     roster_months = roster.select(
         F.coalesce(F.col("unit"), F.lit("0")).alias("unit"),
         "name",
         "email",
-        F.explode(F.array(*[F.lit(m) for m in months])).alias("month"),
+        F.explode(F.array(*[F.lit(p.month) for p in periods])).alias("month"),
     )
     rows = (
-        roster_months.join(window_totals, ["email", "month"], "left")
-        .join(ytd, "email", "left")
+        roster_months.join(totals, ["email", "month"], "left")
         .select(
             F.date_format("month", "yyyy-MM").alias("period"),
             "unit",
@@ -323,35 +291,23 @@ def period_over_period(
 ) -> DataFrame:
     """Each unit roster row's window totals in two reports and whether it newly dropped to zero.
 
-    Both months are counted in one pass; a roster row's values depend only on
+    Both months are counted together; a roster row's values depend only on
     its e-mail, so each row is matched to itself in both reports.
     """
-    cutoff = _single_cutoff([previous, current])
     run = ReportRun(spark, where, current)
     roster = run.unit_roster
     emails, _ = run.roster_emails([roster])
-    totals = window_totals_by_month(run, [previous.month, current.month], cutoff, emails)
-
-    def side(month: _dt.date, tag: str) -> DataFrame:
-        t = totals.where(F.col("month") == F.lit(month))
-        return t.select(
-            "email",
-            F.col("created").alias(f"created_{tag}"),
-            F.col("collab_created").alias(f"collab_created_{tag}"),
-            C.zero_flag().alias(f"zero_{tag}"),
-        )
-
-    joined = roster.join(side(previous.month, "prev"), "email", "left").join(side(current.month, "curr"), "email", "left")
-    zero_prev = F.coalesce(F.col("zero_prev"), F.lit(True))
-    zero_curr = F.coalesce(F.col("zero_curr"), F.lit(True))
+    joined = roster.join(totals_side_by_side(run, [previous, current], emails), "email", "left")
+    was_zero, is_zero = (C.zero_flag({m: F.col(f"{m}_{i}") for m in WINDOW_METRICS}) for i in (0, 1))
     return joined.select(
         "name",
         "email",
-        F.coalesce("created_prev", F.lit(0)).cast("bigint").alias("created_prev"),
-        F.coalesce("created_curr", F.lit(0)).cast("bigint").alias("created_curr"),
-        F.coalesce("collab_created_prev", F.lit(0)).cast("bigint").alias("collab_created_prev"),
-        F.coalesce("collab_created_curr", F.lit(0)).cast("bigint").alias("collab_created_curr"),
-        (~zero_prev & zero_curr).alias("newly_zero"),
+        *[
+            F.coalesce(f"{metric}_{i}", F.lit(0)).cast("bigint").alias(f"{metric}_{side}")
+            for metric in ("created", "collab_created")
+            for i, side in enumerate(("prev", "curr"))
+        ],
+        (~was_zero & is_zero).alias("newly_zero"),
     )
 
 
@@ -361,10 +317,6 @@ def read_periods_back(spark: SparkSession, root: str, labels: Sequence[str]) ->
     return df.select(*cols)
 
 
-def report_sort_keys(spec: AgencySpec):
-    return sort_columns(spec)
-
-
 def roster_created_counts(roster: DataFrame, records: DataFrame, period: Period) -> DataFrame:
     """Per unit roster row: unit (null written '0'), name, email and records created in the window.
 

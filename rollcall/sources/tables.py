@@ -174,17 +174,6 @@ def read_input(
     return conform(raw, name, columns)
 
 
-def check_inputs(spark: SparkSession, where: str | InputLocation, names: tuple[str, ...] = INPUT_NAMES) -> None:
-    """Fail before any work, naming every required column missing from any input."""
-    missing: dict[str, list[str]] = {}
-    for name in names:
-        cols = missing_columns(raw_table(spark, where, name), name)
-        if cols:
-            missing[name] = cols
-    if missing:
-        raise MissingColumnsError(missing)
-
-
 class Inputs:
     """Lazily read, validated inputs of one run; each table's files are listed once."""
 

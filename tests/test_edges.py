@@ -318,3 +318,13 @@ def test_duplicate_record_keys_shuffles_digests_instead_of_descriptions(spark):
     plan = jobs.duplicate_record_keys(spark, write_tables(spark, golden_tables()))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
     assert shuffles and not any("description" in line for line in shuffles)
+
+
+def test_months_are_counted_together(spark, sf0001):
+    """However many months, records are read once for their owners and once for their collaborators."""
+    from rollcall.plans.reports import report_backfill
+
+    periods = [Period.of(f"2026-{month:02d}-15") for month in range(1, 13)]
+    for df in (report_backfill(spark, sf0001, periods), jobs.period_over_period_change(spark, sf0001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert 1 <= sum("FileScan" in line and "module_records" in line for line in plan.splitlines()) <= 2
