@@ -5,9 +5,10 @@ by a hash that all sets share; each sampled shingle starts a path, and from each
 path the set goes on to further shingles by a hash of the path.  Similar sets
 sample the same shingles and meet at the end of a path.  Buckets of a few texts
 are compared pair by pair.  A larger bucket is split by going one shingle
-further, and all its texts are compared with its most central one, so its cost
-grows with its size and not with the square.  Runs repeat until a pair at the
-threshold is missed about once in a thousand times.
+further.  Buckets that are still large hold groups of similar texts; they are cut
+into blocks, and each two blocks are compared in a task of their own, which
+returns counts of links and not the links.  Runs repeat until a pair at the
+threshold is missed about once in a thousand times, also in buckets that were split.
 
 Every pair that meets is verified on the full sets.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,8 +32,9 @@ from rollcall.llm.words import Texts, map_slices, mix, shingle_lists
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIMILARITY = 0.8
-RUNS = 11
+RUNS = 15
 BRUTE_FORCE = 8
+BLOCK = 1024
 
 
 def _sample(hashes: np.ndarray, paths: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -88,28 +91,84 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _met(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare among texts that share a ``path``, and the ends in large buckets.
-
-    The central text of a large bucket is the one that meets most others over
-    all its paths: edited copies leave the common paths, their source does not.
-    """
+    """Pairs to compare among the few texts that share a ``path``, and the ends in large buckets."""
     counts = ends.groupBy("path").agg(F.count("*").alias("_count")).where("_count > 1")
     shared = stored(ends.join(counts, "path"), "paths")
-    large = shared.where(F.col("_count") > BRUTE_FORCE)
-    weights = large.groupBy("_id").agg(F.sum(F.log2("_count")).alias("_weight"))
-    central = large.join(weights, "_id").groupBy("path").agg(F.max(F.struct("_weight", F.col("_size").alias("b_size"), F.col("_id").alias("b"))).alias("top")).select("path", "top.b", "top.b_size")
     few = shared.where(F.col("_count") <= BRUTE_FORCE).select("path", "_id", "_size")
-    pairs = few.join(few.select("path", F.col("_id").alias("b"), F.col("_size").alias("b_size")), "path").union(large.select("path", "_id", "_size").join(central, "path"))
+    pairs = few.join(few.select("path", F.col("_id").alias("b"), F.col("_size").alias("b_size")), "path")
     alike = F.least("_size", "b_size") >= SIMILARITY * F.greatest("_size", "b_size") - 1
-    return pairs.where((F.col("_id") != F.col("b")) & alike).select(F.least("_id", "b").alias("a"), F.greatest("_id", "b").alias("b")), large
+    return pairs.where((F.col("_id") < F.col("b")) & alike).select(F.col("_id").alias("a"), "b"), shared.where(F.col("_count") > BRUTE_FORCE)
+
+
+def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each set at ``left`` has in common with each at ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common, width = np.zeros((len(left), len(right)), np.float32), 2048
+    for start in range(0, int(several.sum()), width):
+        a, b = np.searchsorted(column, (start, start + width))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def block_links(sets: list[np.ndarray], buckets: list[np.ndarray], bucket: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per set, its links between ``left`` and ``right``, and the first set that links lead to.
+
+    Sets that share several buckets are compared in the least of these only.
+    ``left`` and ``right`` are either the same places or have none in common.
+    """
+    sizes = np.array([len(s) for s in sets])
+    common = _common(sets, left, right)
+    linked = common >= SIMILARITY * (sizes[left][:, None] + sizes[right] - common)
+    linked &= _common([b[b < bucket] for b in buckets], left, right) == 0
+    linked &= left[:, None] != right
+    counts, first = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    counts[right] = linked.sum(axis=0)
+    counts[left] = linked.sum(axis=1)
+    while True:
+        before = first.copy()
+        first[right] = np.minimum(first[right], np.where(linked, first[left][:, None], len(sets)).min(axis=0))
+        first[left] = np.minimum(first[left], np.where(linked, first[right], len(sets)).min(axis=1))
+        if (first == before).all():
+            return counts, first
+
+
+def _linked_in_blocks(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within large buckets: per text and two blocks, ``n`` links and a text ``b`` of its class.
+
+    ``large`` has the texts' ``path`` and its ``_count``; ``sets`` their shingles and ``buckets``.
+    """
+    blocks = F.ceil(F.col("_count") / BLOCK)
+    cut = large.select("_id", "path", blocks.alias("blocks"), F.pmod(F.xxhash64("_id", "path"), blocks).alias("block"))
+    dealt = cut.select("_id", "path", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    dealt = dealt.select("_id", "path", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        path, low, high = key
+        left, right = (np.flatnonzero(own["block"] == k) for k in (low, high))
+        if not len(left) or not len(right):
+            return pd.DataFrame({"_id": own["_id"][:0], "b": own["_id"][:0], "n": []})
+        counts, first = block_links(list(own["shingles"]), list(own["buckets"]), path, left, right)
+        found = pd.DataFrame({"_id": own["_id"], "b": own["_id"].to_numpy()[first], "n": counts})
+        return found[counts > 0]
+
+    kind = large.schema["_id"].dataType
+    schema = T.StructType([T.StructField("_id", kind), T.StructField("b", kind), T.StructField("n", T.LongType())])
+    return dealt.join(sets, "_id").groupBy("path", "low", "high").applyInPandas(compare, schema)
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: its id, ``class_id``, ``n_links`` and ``n_copies``.
 
     Documents of equal text, and those joined by links of similar texts, form a
-    class; ``class_id`` is the least id in it.  ``n_links`` counts the verified
-    links of the document's text to other texts, ``n_copies`` the documents with
+    class; ``class_id`` is the least id in it.  ``n_links`` counts the other texts
+    that the document's text is similar to, ``n_copies`` the documents with
     exactly its text.  Case does not count for similarity.  Null texts are each
     in a class of their own, as are documents without an id.
     """
@@ -118,15 +177,21 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ends = texts.select("_id", "_size", F.explode(F.arrays_zip("second", "third")).alias("p")).select("_id", "_size", "p.*")
     near, large = _met(ends.select("_id", "_size", F.col("second").alias("path")).distinct())
     large = large.select("_id", F.col("path").alias("second"))
-    deeper, _ = _met(ends.where("third != 0").join(large, ["_id", "second"]).select("_id", "_size", F.col("third").alias("path")).distinct())
+    deeper, large = _met(ends.where("third != 0").join(large, ["_id", "second"]).select("_id", "_size", F.col("third").alias("path")).distinct())
     pairs = stored(near.union(deeper).distinct(), "pairs")
 
-    involved = pairs.select(F.col("a").alias(id_column)).union(pairs.select("b")).distinct()
-    sets = stored(shingle_lists(docs.join(small_side(involved, 16), id_column, "left_semi"), id_column, text_column).dropDuplicates(["_id"]).select("_id", F.array_distinct("shingles").alias("shingles")), "sets")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
+    buckets = large.groupBy("_id").agg(F.collect_list("path").alias("buckets"))
+    involved = pairs.select(F.col("a").alias(id_column)).union(pairs.select("b")).union(buckets.select("_id")).distinct()
+    sets = shingle_lists(docs.join(small_side(involved, 16), id_column, "left_semi"), id_column, text_column).dropDuplicates(["_id"])
+    sets = stored(sets.select("_id", F.array_distinct("shingles").alias("shingles")).join(buckets, "_id", "left"), "sets")
+    both = pairs.join(sets.toDF("a", "x", "x_buckets"), "a").join(sets.toDF("b", "y", "y_buckets"), "b")
+    both = both.where(~F.coalesce(F.arrays_overlap("x_buckets", "y_buckets"), F.lit(False)))
+    both = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common"))
     links = stored(both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common"))).select("a", "b"), "similar")
+    grouped = stored(_linked_in_blocks(large, sets), "grouped")
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("_id")).groupBy("_id").agg(F.count("*").alias("n_links"))
+    degrees = links.select(F.explode(F.array("a", "b")).alias("_id"), F.lit(1).alias("n")).union(grouped.select("_id", "n")).groupBy("_id").agg(F.sum("n").alias("n_links"))
+    links = links.union(grouped.where("_id != b").select("_id", "b"))
     found = texts.select("_text", "_id", "n_copies").join(components(links), "_id", "left").join(degrees, "_id", "left")
     found = found.select("_text", F.coalesce("_class", "_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     known = signed.select("_id", "_text").join(found, "_text").select(F.col("_id").alias(id_column), "class_id", "n_links", "n_copies")

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.llm import near_copies as near_copies_module
 from rollcall.llm import licenses, packing, passages, quality, search, sharding
 from rollcall.llm.near_copies import keep_one_of_each, near_copies
 from rollcall.llm.personal_data import SpanModel, base_spans, find_personal_data, redact
@@ -198,6 +199,22 @@ def test_large_groups_of_edited_copies_form_one_class(spark):
     assert near_copies(spark.createDataFrame(rows, "doc_id long, text string")).select("class_id").distinct().count() == 1
 
 
+def test_every_link_in_a_large_group_counts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies_module, "BLOCK", 40)
+    base, rng = prose(12, 200).split(), random.Random(4)
+    rows = []
+    for k in range(100):
+        words = base.copy()
+        for _ in range(k % 4):
+            words[rng.randrange(200)] = f"edit{k}"
+        rows.append((k, " ".join(words) + f" end{k}"))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for _, t in rows]
+    expected = {k: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for k, a in enumerate(sets)}
+    found = {r["doc_id"]: r["n_links"] for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(expected.values()) > 5000 and sum(found.values()) >= 0.998 * sum(expected.values())
+    assert all(found[k] <= expected[k] for k in expected)
+
+
 def test_plain_spans_equal_the_patterns():
     rng = random.Random(4)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
