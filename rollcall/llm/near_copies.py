@@ -70,14 +70,24 @@ def _paths(hashes: np.ndarray, first: np.ndarray, run: int) -> tuple[np.ndarray,
     return np.concatenate((texts[came], texts[ended])), np.concatenate((second[came], second[ended])), np.concatenate((third, np.zeros(len(ended), np.uint64)))
 
 
+def distinct_shingles(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles without repeats, and each text's first index in them."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], np.searchsorted(owner[new], np.arange(len(first)))
+
+
 def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per document: ``_id``, a digest of its text, the number of shingles and its paths.
+    """Per document: ``_id``, a digest of its text, the number of different shingles and its paths.
 
     Texts of fewer than five words have no shingle and thus no path.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, first = Texts(batch.column(2), lower=True).shingles()
+        hashes, first = distinct_shingles(*Texts(batch.column(2), lower=True).shingles())
         parts = [_paths(hashes, first, run) for run in range(RUNS)]
         owner, second, third = (np.concatenate(column) for column in zip(*parts))
         order = np.argsort(owner, kind="stable")

@@ -215,6 +215,13 @@ def test_every_link_in_a_large_group_counts(spark, monkeypatch):
     assert all(found[k] <= expected[k] for k in expected)
 
 
+def test_a_text_pasted_twice_is_a_near_copy(spark):
+    text = prose(13, 150)
+    rows = [(1, text), (2, f"{text} {text}"), (3, text + " again and again" * 60), (4, prose(14, 150))]
+    found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (1, 2), 2: (1, 2), 3: (1, 2), 4: (4, 0)}
+
+
 def test_plain_spans_equal_the_patterns():
     rng = random.Random(4)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
