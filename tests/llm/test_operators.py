@@ -147,6 +147,17 @@ def test_passages_shared_by_documents_are_found_and_cut(docs, empty, texts):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_with_one_changed_word_are_found(spark):
+    rows, rng = [], random.Random(15)
+    for k in range(400):
+        words = [f"{w}{k}" for w in prose(k + 7000, 110).split()]
+        changed = words[30:80]
+        changed[rng.randrange(10, 40)] = "changed"
+        rows += [(2 * k, " ".join(changed)), (2 * k + 1, " ".join(words))]
+    found = {(r["doc_id"], r["source_id"]) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum((2 * k + 1, 2 * k) in found for k in range(400)) >= 398
+
+
 def test_window_places_are_those_of_the_least_hashes():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 300).astype(np.uint64) << np.uint64(1)
     first = np.array([0, 5, 5, 120, 300])
