@@ -40,9 +40,13 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORTH_A_LOOK = re.compile(r"[0-9@]|[\[(][aA][tT][\])]")
 
 _GENERATORS = {
-    "email": re.compile(r"[A-Za-z0-9._+-]{1,64}\x20?[\[(][aA][tT][\])]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:[\[(][dD][oO][tT][\])]|\.)\x20?[A-Za-z0-9-]{1,63}){1,4}"),
-    "phone": re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}(?![0-9.-]?[0-9])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{16,512}(?![A-Za-z0-9_+/=-])"),
+    "email": [re.compile(r"[A-Za-z0-9._+-]{1,64}\x20?[\[(][aA][tT][\])]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:[\[(][dD][oO][tT][\])]|\.)\x20?[A-Za-z0-9-]{1,63}){1,4}")],
+    "phone": [
+        re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}(?![0-9.-]?[0-9])"),
+        re.compile(r"(?<![0-9.+-])\(?[0-9]{2,6}\)?(?:[\x20./-]{1,2}[0-9]{2,12}){1,4}(?![0-9.-]?[0-9])"),
+        re.compile(r"(?<![0-9.+-])[0-9]{5,15}(?![0-9.-]?[0-9])"),
+    ],
+    "secret": [re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{16,}(?![A-Za-z0-9_+/=-])")],
 }
 # Words just before a span that speak for its kind, and words that speak against any.
 _HINTS = {
@@ -91,7 +95,7 @@ def _sorted(spans: list[Span]) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data, with a high recall; they may overlap."""
-    return [(kind, *m.span()) for kind, pattern in _GENERATORS.items() for m in pattern.finditer(text)]
+    return list(dict.fromkeys((kind, *m.span()) for kind, patterns in _GENERATORS.items() for pattern in patterns for m in pattern.finditer(text)))
 
 
 def _features(text: str, span: Span) -> list[float]:
@@ -141,13 +145,13 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
             value = f"{word()}{at}{word()}{dot}{rng.choice(['com', 'org', 'net', 'example'])}" if real else f"{word()} (at) {word()}.{word()}{pick(lower, 9)}"
         elif kind == "phone":
             a, b, c = pick(digits, 3), pick(digits, 3), pick(digits, 4)
-            real_forms = [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}"]
-            other = [f"{pick(digits, 4)}-{pick(digits, 2)}-{pick(digits, 2)}", f"{pick(digits, 2)}/{pick(digits, 2)}/{pick(digits, 4)}", f"{pick(digits, 4)}-{pick(digits, 4)}", f"{pick(digits, 2)} {pick(digits, 3)}"]
+            real_forms = [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}", f"0{a[:2]} {b}{c}", f"(0{a}) {b}{c}", f"0{a}/{b}{c}", f"{a}{b}{c}", f"0{a}{b}{c}"]
+            other = [f"{pick(digits, 4)}-{pick(digits, 2)}-{pick(digits, 2)}", f"{pick(digits, 2)}/{pick(digits, 2)}/{pick(digits, 4)}", f"{pick(digits, 4)}-{pick(digits, 4)}", f"{pick(digits, 2)} {pick(digits, 3)}", pick(digits, rng.randint(5, 15)), f"{pick(digits, 4)} {pick(digits, rng.randint(6, 10))}"]
             value = rng.choice(real_forms if real else other)
         else:
-            value = rng.choice([pick(hexes, 40), pick(hexes, 32), pick(mixed, rng.randint(20, 48))]) if real else rng.choice([pick(hexes, 40), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
-        # A hash is a secret only by what stands before it.
-        hint = rng.choice(for_kind[kind]) if real and (kind == "secret" or rng.random() < 0.6) else rng.choice(against) if not real and rng.random() < 0.6 else f"{word()} "
+            value = rng.choice([pick(hexes, 40), pick(hexes, 32), pick(mixed, rng.randint(20, 48)), pick(mixed + "+/", rng.randint(49, 1500))]) if real else rng.choice([pick(hexes, 40), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
+        # A hash is a secret, and a bare number a phone number, only by what stands before it.
+        hint = rng.choice(for_kind[kind]) if real and (kind == "secret" or value.isdigit() or rng.random() < 0.6) else rng.choice(against) if not real and rng.random() < 0.6 else f"{word()} "
         text = f"{word()} {word()} {hint}"
         x.append(_features(text + value, (kind, len(text), len(text) + len(value))))
         y.append(real)

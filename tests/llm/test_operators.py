@@ -256,6 +256,14 @@ def test_personal_data_is_found_and_masked(spark, empty):
     assert find_personal_data(empty, model).count() == 0
 
 
+def test_unseparated_phone_numbers_and_long_keys_are_masked():
+    # The numbers and the key are made up for the test.
+    model, key = SpanModel.train(), "".join(random.Random(9).choices("abcdefgXYZ0123456789+/", k=900))
+    for text, value in [("phone: 030 1234567", "030 1234567"), ("call (0171) 1234567 now", "(0171) 1234567"), ("tel. 5551234567", "5551234567"), (f'api_key="{key}"', key)]:
+        assert [text[a:b] for _, a, b in model.spans(text)[1]] == [value]
+    assert model.spans("order 5551234567, page 12345")[1] == []
+
+
 def test_license_notices(spark, docs, empty):
     notices = licenses.notice_table(spark)
     rows = [(k, f"{prose(k, k)} {text}. {prose(k + 1, 9)}") for k, text in enumerate(t for texts in licenses.NOTICES.values() for t in texts)]
