@@ -36,13 +36,12 @@ CONTAINED = 0.95
 # Up to this many notice signatures are put into the filter of the scan.
 FILTERED_SIGNATURES = 50_000
 
-_SEEDS = [(0x5851F42D4C957F2D * (2 * k + 1)) % (1 << 63) for k in range(BANDS)]
 _WORDS = "filter(split(lower({text}), '[^a-z0-9.]+|[.](?![a-z0-9])'), w -> w != '')"
 _PAIRS = "CASE WHEN size(words) > 1 THEN transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i])) ELSE array() END"
 
 
 def _signature(start: str, band: int) -> str:
-    return f"array_min(transform(slice(pairs, {start}, {WINDOW_PAIRS}), x -> x ^ {_SEEDS[band]}L))"
+    return f"array_min(transform(slice(pairs, {start}, {WINDOW_PAIRS}), x -> xxhash64(x, {band})))"
 
 
 def notice_table(spark: SparkSession) -> DataFrame:

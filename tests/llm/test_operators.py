@@ -264,6 +264,14 @@ def test_unseparated_phone_numbers_and_long_keys_are_masked():
     assert model.spans("order 5551234567, page 12345")[1] == []
 
 
+def test_short_notices_are_found_whatever_their_hashes(spark):
+    rows = [(k, prose(k + 5000, 5)) for k in range(400)]
+    notices = spark.createDataFrame([(f"own-{k}", notice) for k, notice in rows], "license_id string, notice string")
+    texts = spark.createDataFrame([(k, f"{prose(k, 20 + k % 4)} {notice} {prose(k + 900, 20)}") for k, notice in rows], "doc_id long, text string")
+    found = {(r["doc_id"], r["license_id"]) for r in licenses.license_notices(texts, notices).collect()}
+    assert sum((k, f"own-{k}") in found for k, _ in rows) >= 396
+
+
 def test_license_notices(spark, docs, empty):
     notices = licenses.notice_table(spark)
     rows = [(k, f"{prose(k, k)} {text}. {prose(k + 1, 9)}") for k, text in enumerate(t for texts in licenses.NOTICES.values() for t in texts)]
