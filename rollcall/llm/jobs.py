@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import packing, quality, search, sharding
+from rollcall.llm.discriminant import fit_discriminant, quality_chances, text_statistics
 from rollcall.llm.licenses import license_notices, notice_table
 from rollcall.llm.near_copies import near_copies
 from rollcall.llm.passages import repeated_passages
 from rollcall.llm.personal_data import SpanModel, find_personal_data
 from rollcall.llm.pieces import segment
+from rollcall.llm.ranked import ranked_documents
+from rollcall.llm.tables import stored
 from rollcall.llm.token_counts import count_through_edits
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -89,3 +92,25 @@ def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of each document, as counts and checksums."""
     found = segment(_table(spark, root, "documents"), _vocabulary(PIECES))
     return found.select("doc_id", "rank", "score", F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "lossless")
+
+
+# From this chance on a document counts as good.
+GOOD_CHANCE = 0.3
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is good, learned from four fifths of the labels.
+
+    ``held_out`` marks the other fifth, chosen by a checksum of the id, on which
+    the scores can be tested.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    statistics = stored(text_statistics(_table(spark, root, "documents")), "statistics")
+    model = fit_discriminant(statistics, _table(spark, root, "labels").where(~held_out))
+    scored = quality_chances(statistics, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_CHANCE).cast("int").alias("predicted"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest-scoring documents for each benchmark item: where its text may have leaked to."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
