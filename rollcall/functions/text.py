@@ -93,3 +93,14 @@ def null_if_token_sql(expr: str, tokens: tuple[str, ...] = NULL_TOKENS) -> str:
 def canonical_email(c: str | Column) -> Column:
     """An e-mail's comparison form: stripped, then lower-cased by Unicode rules."""
     return F.lower(strip_whitespace(c))
+
+
+def matching_form(c: str | Column) -> Column:
+    """A name or e-mail as people mean it: composed, lower-case, single spaces, none at the ends.
+
+    Texts that differ only in case, in white space or in how accents are encoded
+    (Unicode's composed or decomposed form) become equal.  Null stays null.
+    """
+    c = _col(c)
+    composed = F.when(c.rlike(r"[^\x00-\x7F]"), F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))).otherwise(c)
+    return F.trim(F.regexp_replace(F.lower(composed), f"[{WHITESPACE}]+", " "))

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import in_window
+from rollcall.functions.dates import in_window, within
 from rollcall.functions.text import canonical_email
 from rollcall.operators.cleaning import active_users
 from rollcall.operators.joins import broadcast_if_bounded
@@ -100,8 +100,7 @@ def unresolved_collaborators(collaborators: DataFrame, users: DataFrame) -> Data
     names = collaborators.where(F.col("user").isNotNull()).groupBy("user").agg(F.count(F.lit(1)).alias("rows"))
     is_active = active_users(users).select(F.col("full_name").alias("user")).distinct()
     inactive = (
-        users.where(F.col("full_name").isNotNull())
-        .join(active_users(users).select("user_id"), "user_id", "left_anti")
+        users.where(F.col("full_name").isNotNull() & ~F.coalesce(F.col("is_active").try_cast("double") == 1, F.lit(False)))
         .select(F.col("full_name").alias("user"))
         .distinct()
         .withColumn("inactive_match", F.lit(True))
@@ -264,10 +263,12 @@ def module_activity_summary(contributions: DataFrame, catalog: DataFrame) -> Dat
 
 
 def approx_distinct_contributors(
-    records: DataFrame, collab_contributions: DataFrame, catalog: DataFrame, period: Period, rsd: float = 0.01
+    records: DataFrame, collaborations: DataFrame, catalog: DataFrame, period: Period, rsd: float = 0.01
 ) -> DataFrame:
     """Per catalog module, an estimate of distinct people on records created in the window.
 
+    ``collaborations`` has a row per (module, email) that collaborated on one.
+
     HyperLogLog++ sketches are built per task and merged, so no e-mail set
     is ever gathered in one place.  The default relative standard deviation
     of 1% keeps estimates well within a few percent.
@@ -275,10 +276,9 @@ def approx_distinct_contributors(
     own = records.where(
         F.col("record_id").isNotNull()
         & F.col("reported_by_email").isNotNull()
-        & in_window("created", period.lo, period.hi)
+        & within("created", period.lo, period.hi)
     ).select("module", F.col("reported_by_email").alias("email"))
-    collab = collab_contributions.where(F.col("collab_created") > 0).select("module", "email")
-    per_module = own.unionByName(collab).groupBy("module").agg(
+    per_module = own.unionByName(collaborations.select("module", "email")).groupBy("module").agg(
         F.approx_count_distinct("email", rsd).cast("double").alias("contributors")
     )
     modules = load_modules(catalog)
@@ -398,7 +398,7 @@ def entry_lag_profile(records: DataFrame, catalog: DataFrame, accuracy: int = 10
     and both dates.  The median and 90th percentile are approximate
     (``percentile_approx``: each task keeps a quantile summary and the
     summaries are merged, with rank error at most 1/``accuracy``); the count
-    and maximum are exact.  Modules without such records show zeros.
+    and maximum are exact.  Modules without such records show null lags.
     """
     lag = F.datediff(F.to_date("created"), F.col("activity_date"))
     rows = records.where(

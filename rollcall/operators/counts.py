@@ -143,8 +143,11 @@ def collaboration_contributions(
     collab_created_ytd.  A null record id contributes zeros but keeps the
     person's row, so the person still appears in the counts.
     """
-    credits = collaborator_credits(collaborators, directory, emails)
-    stats = record_stats(records, lo, hi)
+    return dated_credits(collaborator_credits(collaborators, directory, emails), record_stats(records, lo, hi))
+
+
+def dated_credits(credits: DataFrame, stats: DataFrame) -> DataFrame:
+    """``collaborator_credits`` times the copies of their records (``record_stats``)."""
     joined = credits.join(stats, KEY, "left")
     return joined.selectExpr(
         "module",
@@ -156,6 +159,19 @@ def collaboration_contributions(
     )
 
 
+def credited_in_window(
+    collaborators: DataFrame, records: DataFrame, directory: DataFrame, date_column: str, lo: _dt.date, hi: _dt.date
+) -> DataFrame:
+    """Per (module, email), collaborations on records whose ``date_column`` lies in the window.
+
+    Only records of the window are read and joined, so the cost is that of the
+    window, however many years the exports hold.
+    """
+    copies = records.where(F.col("record_id").isNotNull() & within(date_column, lo, hi)).groupBy(*KEY).agg(F.count("*").alias("copies"))
+    credits = collaborator_credits(collaborators.where("record_id IS NOT NULL"), directory)
+    return credits.join(copies, KEY).groupBy("module", "email").agg(F.sum(F.col("m") * F.col("copies")).alias("n"))
+
+
 def own_contributions(
     records: DataFrame, lo: _dt.date, hi: _dt.date, emails: DataFrame | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ the module catalog, which is configuration.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,17 @@ from rollcall.operators import audits as A
 from rollcall.operators import cleaning as CL
 from rollcall.operators import counts as C
 from rollcall.operators import joins as J
+from rollcall.operators import people as P
+from rollcall.operators.daily import daily_activity_counts as daily_counts
 from rollcall.operators.profile import column_width_profile as width_profile
 from rollcall.operators.report import FLAG, module_columns
+from rollcall.operators.streaks import idle_streaks
+from rollcall.operators.versions import current_versions
 from rollcall.plans import reports as R
 from rollcall.plans import rosters as RO
+from rollcall.plans.reconcile import reconciled_staff_activity as reconcile
 from rollcall.session import ensure_checkpoint_dir, work_dir
+from rollcall.sinks.daily_store import read_daily_counts, write_daily_counts
 from rollcall.sinks.report_store import read_report, read_reports, write_report
 from rollcall.sources.catalog import module_catalog_scan as catalog_scan
 from rollcall.sources.tables import REQUIRED, Inputs, raw_table
@@ -230,31 +237,25 @@ def created_ytd(spark: SparkSession, root: str) -> DataFrame:
     return C.count_all(C.own_activity(Inputs(spark, root).records))
 
 
-def _collab_contributions(run: R.ReportRun) -> DataFrame:
-    return C.collaboration_contributions(
-        run.inputs.collaborators, run.inputs.records, run.directory, run.period.lo, run.period.hi
-    )
+def _credited_in_window(run: R.ReportRun, date_column: str) -> DataFrame:
+    i, p = run.inputs, run.period
+    return C.credited_in_window(i.collaborators, i.records, run.directory, date_column, p.lo, p.hi)
 
 
 def collab_created_in_period(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per person and module, collaborations on records created in the window."""
-    c = _collab_contributions(_run(spark, root, as_of))
-    return c.where(F.col("collab_created") > 0).groupBy("module", "email").agg(
-        F.sum("collab_created").cast("bigint").alias("n")
-    )
+    return _credited_in_window(_run(spark, root, as_of), "created")
 
 
 def collab_modified_in_period(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per person and module, collaborations on records modified in the window."""
-    c = _collab_contributions(_run(spark, root, as_of))
-    return c.where(F.col("collab_modified") > 0).groupBy("module", "email").agg(
-        F.sum("collab_modified").cast("bigint").alias("n")
-    )
+    return _credited_in_window(_run(spark, root, as_of), "modified")
 
 
 def collab_ytd(spark: SparkSession, root: str) -> DataFrame:
     """Per person and module, all credited collaborations, orphans included."""
-    c = _collab_contributions(_run(spark, root))
+    run = _run(spark, root)
+    c = C.collaboration_contributions(run.inputs.collaborators, run.inputs.records, run.directory, run.period.lo, run.period.hi)
     return c.groupBy("module", "email").agg(F.sum("collab_created_ytd").cast("bigint").alias("n"))
 
 
@@ -410,7 +411,7 @@ def staff_activity_detail(spark: SparkSession, root: str, as_of=None) -> DataFra
     in_c = D.in_window("created", p.lo, p.hi)
     in_m = D.in_window("modified", p.lo, p.hi)
     return (
-        long.where(F.col("record_id").isNotNull() & (in_c | in_m))
+        long.where(F.col("record_id").isNotNull() & (D.within("created", p.lo, p.hi) | D.within("modified", p.lo, p.hi)))
         .join(emails, "email", "left_semi")
         .select(
             "module", "role", "record_id", "email", "created", "modified",
@@ -430,7 +431,7 @@ def approx_distinct_contributors(spark: SparkSession, root: str, as_of=None) ->
     """Estimated distinct people active on records created in the window, per module."""
     run = _run(spark, root, as_of)
     return A.approx_distinct_contributors(
-        run.inputs.records, _collab_contributions(run), run.inputs.catalog, run.period
+        run.inputs.records, _credited_in_window(run, "created"), run.inputs.catalog, run.period
     )
 
 
@@ -495,9 +496,64 @@ def both_rosters_staff(spark: SparkSession, root: str) -> DataFrame:
     return A.both_rosters_staff(run.unit_roster, run.name_roster)
 
 
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record: its current version among all rows exported for it."""
+    return current_versions(Inputs(spark, root).records)
+
+
+def reconciled_staff_activity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Unit staff's window activity with spelling differences ignored and each record counted once."""
+    return reconcile(_run(spark, root, as_of))
+
+
+def zero_entry_streaks(spark: SparkSession, root: str, last_as_of=None) -> DataFrame:
+    """Over twelve monthly reports, how long each person on the unit roster had no activity."""
+    return idle_streaks(R.report_backfill(spark, root, _year_of_periods(last_as_of)))
+
+
+def person_identities(spark: SparkSession, root: str) -> DataFrame:
+    """E-mails that may belong to one person, through any chain of shared names."""
+    i = Inputs(spark, root)
+    sheet = CL.scan_null_tokens(i.name_sheet.select("first_name", "last_name", "email_address"))
+    unit = RO.unit_roster(i.unit_sheet)
+    listings = [
+        i.users.select(F.col("full_name").alias("name"), "email"),
+        unit.select("name", "email"),
+        sheet.selectExpr("concat(first_name, ' ', last_name) AS name", "email_address AS email"),
+        i.records.select(F.col("reported_by").alias("name"), F.col("reported_by_email").alias("email")).distinct(),
+    ]
+    return P.person_identities(reduce(DataFrame.unionByName, listings))
+
+
+def collaborator_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For names that match no active account, the accounts with the nearest names."""
+    return P.name_suggestions(unresolved_collaborators(spark, root), Inputs(spark, root).users)
+
+
+def collaboration_network(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of staff who share records, and whether they belong to different agencies."""
+    run = _run(spark, root)
+    own = C.own_activity(run.inputs.records)
+    credited = J.resolve_collaborator_email(run.inputs.collaborators.select("module", "record_id", "user"), run.directory)
+    columns = ("module", "record_id", "email")
+    return P.collaboration_network(own.select(*columns).unionByName(credited.select(*columns)), run.unit_roster, run.name_roster)
+
+
 # ---------------------------------------------------------------- runs and output
 
 
+def daily_activity_counts(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Activity counts per day in a stored table, from which any window's counts are a sum.
+
+    Counts all days anew; a rerun replaces what the table under ``output_root`` holds.
+    """
+    run = _run(spark, root)
+    target = output_root or work_dir(spark, "daily_activity_counts")
+    counts = daily_counts(run.inputs.records, run.inputs.collaborators, run.directory)
+    write_daily_counts(counts, target)
+    return read_daily_counts(spark, target).drop("month")
+
+
 def monthly_staff_reports(spark: SparkSession, root: str, output_root: str | None = None, as_of=None) -> DataFrame:
     """Both agency reports for the month, written under their own roots."""
     base = output_root or work_dir(spark, "monthly_staff_reports")
@@ -513,14 +569,18 @@ def report_sink(spark: SparkSession, root: str, output_root: str | None = None,
     return read_report(spark, base, p.output_label)
 
 
-def report_backfill(spark: SparkSession, root: str, output_root: str | None = None, last_as_of=None) -> DataFrame:
-    """Twelve monthly unit reports, ending with the month before ``last_as_of``'s, in one job."""
-    last = _period(last_as_of) if last_as_of else DEFAULT_PERIOD.previous()
-    periods = [last]
+def _year_of_periods(last_as_of=None) -> list[Period]:
+    """Twelve consecutive periods up to that of ``last_as_of``."""
+    periods = [_period(last_as_of) if last_as_of else DEFAULT_PERIOD.previous()]
     for _ in range(11):
         periods.insert(0, periods[0].previous())
+    return periods
+
+
+def report_backfill(spark: SparkSession, root: str, output_root: str | None = None, last_as_of=None) -> DataFrame:
+    """Twelve monthly unit reports, ending with the month before ``last_as_of``'s, in one job."""
     base = output_root or work_dir(spark, "report_backfill")
-    return R.report_backfill(spark, root, periods, output_root=base)
+    return R.report_backfill(spark, root, _year_of_periods(last_as_of), output_root=base)
 
 
 def report_rerun_after_stop(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

@@ -97,7 +97,8 @@ class ReportRun:
         emails = rosters[0].select("email")
         for r in rosters[1:]:
             emails = emails.unionByName(r.select("email"))
-        emails = emails.where(F.col("email").isNotNull())
+        # An empty e-mail names nobody, so no activity belongs to it.
+        emails = emails.where("email != ''")
         if is_bounded(emails, min(ROSTER_BROADCAST_ROWS, self.pivot_broadcast_rows)):
             return F.broadcast(emails), True
         return emails.distinct(), False

@@ -6,4 +6,4 @@ SELECT c.module, c.label,
        coalesce(a.collab_modified, 0) AS collab_modified, coalesce(a.collab_created_ytd, 0) AS collab_created_ytd
 FROM {{unit_roster}} r
 CROSS JOIN module_catalog c
-LEFT JOIN {{activity_counts}} a ON a.module = c.module AND a.email = r.email
+LEFT JOIN {{activity_counts}} a ON a.module = c.module AND a.email = r.email AND r.email <> ''

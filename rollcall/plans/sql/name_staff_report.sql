@@ -38,7 +38,7 @@ WITH j AS (
         coalesce(p.collab_modified_5, 0) AS collab_modified_5,
         coalesce(p.collab_created_ytd_5, 0) AS collab_created_ytd_5
     FROM {{name_roster}} r
-    LEFT JOIN {{module_metric_pivot}} p ON p.email = r.email
+    LEFT JOIN {{module_metric_pivot}} p ON p.email = r.email AND r.email <> ''
 ), t AS (
     SELECT *,
         created_0 + created_1 + created_2 + created_3 + created_4 + created_5 AS t_created,

@@ -18,4 +18,4 @@ SELECT r.name, r.email,
        CAST(coalesce(t.collab_created_prev, 0) AS BIGINT) AS collab_created_prev,
        CAST(coalesce(t.collab_created_curr, 0) AS BIGINT) AS collab_created_curr,
        (coalesce(t.any_prev, 0) > 0 AND coalesce(t.any_curr, 0) = 0) AS newly_zero
-FROM {{unit_roster}} r LEFT JOIN t ON t.email = r.email
+FROM {{unit_roster}} r LEFT JOIN t ON t.email = r.email AND r.email <> ''

@@ -23,7 +23,7 @@ win AS (
            CAST(coalesce(win.collab_modified, 0) AS BIGINT) AS collab_modified,
            CAST(coalesce(ytd.collab_created_ytd, 0) AS BIGINT) AS collab_created_ytd
     FROM {{unit_roster}} r CROSS JOIN w
-    LEFT JOIN win ON win.period = w.period AND win.email = r.email
-    LEFT JOIN ytd ON ytd.email = r.email
+    LEFT JOIN win ON win.period = w.period AND win.email = r.email AND r.email <> ''
+    LEFT JOIN ytd ON ytd.email = r.email AND r.email <> ''
 )
 SELECT *, (created = 0 AND modified = 0 AND collab_created = 0 AND collab_modified = 0) AS zero_entries FROM rows

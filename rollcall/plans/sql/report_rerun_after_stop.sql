@@ -10,5 +10,5 @@ WITH w(period, lo, hi) AS (VALUES
 )
 SELECT w.period, CAST(count(*) AS BIGINT) AS report_rows, CAST(count_if(t.n IS NULL) AS BIGINT) AS zero_entry_rows
 FROM {{unit_roster}} r CROSS JOIN w
-LEFT JOIN t ON t.period = w.period AND t.email = r.email
+LEFT JOIN t ON t.period = w.period AND t.email = r.email AND r.email <> ''
 GROUP BY w.period

@@ -37,4 +37,4 @@ SELECT r.unit, r.job_class, r.name, r.email,
     p.collab_modified_5,
     p.collab_created_ytd_5
 FROM {{unit_roster}} r
-LEFT JOIN {{module_metric_pivot}} p ON p.email = r.email
+LEFT JOIN {{module_metric_pivot}} p ON p.email = r.email AND r.email <> ''

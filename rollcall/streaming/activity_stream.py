@@ -1,68 +1,30 @@
 """Activity counts maintained while record and collaborator exports arrive as files.
 
-Records and collaborations arrive in any order: a collaboration may come
-before or after its parent record, and a record may be exported again later.
-The counts of ``activity_counts`` are kept exactly by a stateful operator keyed
-on (module, record_id):
-
-* state per key: copies of the record ``n``, copies created (``a``) and
-  modified (``b``) in the window, and per credited person the number of
-  collaborations ``m``;
-* a person's collaboration counts from one key are ``m*a``, ``m*b`` and
-  ``m*max(n, 1)``, so when new rows arrive for a key the operator emits the
-  difference between the new and the old contributions, and own records emit
-  their indicators directly.
-
-A key's rows in one micro-batch are bounded by the trigger size
-(``maxFilesPerTrigger``) and are consumed chunk by chunk; the state of a key
-holds one counter per credited person.
-
-Each micro-batch's deltas are summed per (module, email) and written as the
-batch's own partition (``batch=<id>``), replaced if the batch is replayed, so
-a stop and restart from the checkpoint neither loses nor double-counts a row.
-The counts are the sum of all deltas.  Collaborator names are resolved
+Records and collaborations arrive in any order: a collaboration may come before or
+after its parent record, and a record may be exported again later.  So each
+micro-batch is only reduced: to one row per record and person, with the number of
+rows and how many of them were created and modified in the window.  These rows
+are written as the batch's own part (``batch=<n>``), which is replaced if the batch
+is run again after a stop, so no row is lost or counted twice.
+
+The counts follow from the parts: their sums per record and person are what
+``operators.counts`` computes from whole exports.  Collaborator names are resolved
 against the user directory, read once as a static table.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.functions.dates import in_window
+from rollcall.operators.counts import KEY, activity_counts, dated_credits
 from rollcall.operators.joins import resolve_collaborator_email, user_directory
 from rollcall.sources.tables import SCHEMAS
 from rollcall.specs import METRICS, Period
 
-# The functions of this module run in Python workers; they are shipped by
-# value so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-EVENT_COLUMNS = ("module", "record_id", "kind", "email", "c_in", "m_in")
-
-DELTA_SCHEMA = T.StructType(
-    [T.StructField("module", T.IntegerType()), T.StructField("email", T.StringType())]
-    + [T.StructField(m, T.LongType()) for m in METRICS]
-)
-DELTA_COLUMNS = [f.name for f in DELTA_SCHEMA.fields]
-DELTA_TYPES = {m: "int64" for m in METRICS}
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("n", T.LongType()),
-        T.StructField("a", T.LongType()),
-        T.StructField("b", T.LongType()),
-        T.StructField("emails", T.ArrayType(T.StringType())),
-        T.StructField("m", T.ArrayType(T.LongType())),
-    ]
-)
+PART_SCHEMA = "module int, record_id long, role string, email string, n long, a long, b long, batch long"
 
 
 def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,97 +36,17 @@ def read_export_stream(spark: SparkSession, path: str, table: str, max_files_per
 
 
 def activity_events(records: DataFrame, collaborators: DataFrame, directory: DataFrame, period: Period) -> DataFrame:
-    """One event per own record (kind 'r') and per credited collaboration (kind 'c')."""
-    rec = records.select(
-        "module",
-        "record_id",
-        F.lit("r").alias("kind"),
+    """One event per record for its reporter and per credited collaboration."""
+    own = records.select(
+        *KEY,
+        F.lit("reporter").alias("role"),
         F.col("reported_by_email").alias("email"),
-        in_window("created", period.lo, period.hi).cast("int").alias("c_in"),
-        in_window("modified", period.lo, period.hi).cast("int").alias("m_in"),
-    )
-    col = (
-        resolve_collaborator_email(collaborators.select("module", "record_id", "user"), directory)
-        .where(F.col("email").isNotNull())
-        .select(
-            "module",
-            "record_id",
-            F.lit("c").alias("kind"),
-            "email",
-            F.lit(0).alias("c_in"),
-            F.lit(0).alias("m_in"),
-        )
-    )
-    return rec.unionByName(col)
-
-
-def _contrib(m: int, a: int, b: int, n: int) -> tuple[int, int, int]:
-    return m * a, m * b, m * max(n, 1)
-
-
-def update_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit count deltas for one record key from its newly arrived events.
-
-    The key's events arrive as a series of Arrow chunks; each chunk is
-    tallied and dropped, so memory holds one tally per person, never all of
-    the key's rows.
-    """
-    module, record_id = key
-    has_id = record_id is not None and not pd.isna(record_id)
-    own: dict[str, list[int]] = {}
-    added: dict[str, int] = {}
-    n_new = a_new = b_new = 0
-    for pdf in batches:
-        # A key's chunk is small: plain loops over its columns cost far less
-        # than pandas grouping per call.
-        for kind, email, c_in, m_in in zip(
-            pdf["kind"].tolist(), pdf["email"].tolist(), pdf["c_in"].tolist(), pdf["m_in"].tolist()
-        ):
-            if kind == "r":
-                n_new += 1
-                a_new += c_in
-                b_new += m_in
-                if email is not None:
-                    t = own.setdefault(email, [0, 0, 0])
-                    t[0] += c_in
-                    t[1] += m_in
-                    t[2] += 1
-            else:
-                added[email] = added.get(email, 0) + 1
-
-    rows: list[tuple] = []
-    for email, (c, m, n) in own.items():
-        rows.append((module, email, c, m, n, 0, 0, 0) if has_id else (module, email, 0, 0, 0, 0, 0, 0))
-    if not has_id:
-        rows.extend((module, email, 0, 0, 0, 0, 0, 0) for email in added)
-    else:
-        if state.exists:
-            n, a, b, emails, ms = state.get
-            credits = dict(zip(emails, ms))
-        else:
-            n, a, b, credits = 0, 0, 0, {}
-        n2, a2, b2 = n + n_new, a + a_new, b + b_new
-        new_credits = dict(credits)
-        for email, cnt in added.items():
-            new_credits[email] = new_credits.get(email, 0) + cnt
-        for email, m2 in new_credits.items():
-            m1 = credits.get(email, 0)
-            old = _contrib(m1, a, b, n) if m1 else (0, 0, 0)
-            new = _contrib(m2, a2, b2, n2)
-            delta = tuple(x - y for x, y in zip(new, old))
-            if any(delta) or email in added:
-                rows.append((module, email, 0, 0, 0, *delta))
-        state.update((n2, a2, b2, list(new_credits.keys()), list(new_credits.values())))
-    if rows:
-        out = pd.DataFrame(rows, columns=DELTA_COLUMNS)
-        yield out.astype(DELTA_TYPES)
-
-
-def count_deltas(events: DataFrame) -> DataFrame:
-    """The stateful step: events grouped by record key into count deltas."""
-    return events.groupBy("module", "record_id").applyInPandasWithState(
-        update_counts, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        in_window("created", period.lo, period.hi).cast("long").alias("a"),
+        in_window("modified", period.lo, period.hi).cast("long").alias("b"),
     )
+    credited = resolve_collaborator_email(collaborators.select(*KEY, "user"), directory).where("email IS NOT NULL")
+    none = F.lit(0).cast("long")
+    return own.unionByName(credited.select(*KEY, F.lit("collaborator").alias("role"), "email", none.alias("a"), none.alias("b")))
 
 
 def start_activity_stream(
@@ -177,27 +59,32 @@ def start_activity_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming job; its checkpoint and delta table live under ``work``."""
+    """Start the streaming job; its checkpoint and parts live under ``work``."""
     records = read_export_stream(spark, records_path, "module_records", max_files_per_trigger)
     collaborators = read_export_stream(spark, collaborators_path, "module_collaborators", max_files_per_trigger)
     events = activity_events(records, collaborators, user_directory(users), period)
-    deltas_root = f"{work}/deltas"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("module", "email").agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS])
-        summed.write.mode("overwrite").parquet(f"{deltas_root}/batch={batch_id}")
+    def write_batch(batch: DataFrame, number: int) -> None:
+        reduced = batch.groupBy(*KEY, "role", "email").agg(F.count("*").alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+        reduced.write.mode("overwrite").parquet(f"{work}/parts/batch={number}")
 
-    writer = count_deltas(events).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", f"{work}/checkpoint"
-    )
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
 def final_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Sum of all written deltas: the six counts per (module, email)."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{work}/deltas")
-    return deltas.groupBy("module", "email").agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS])
+    """The six counts per (module, email) after all parts written so far."""
+    parts = spark.read.schema(PART_SCHEMA).parquet(f"{work}/parts")
+    own = parts.where("role = 'reporter'")
+    stats = own.where("record_id IS NOT NULL").groupBy(*KEY).agg(F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("b").alias("b"))
+    credits = parts.where("role = 'collaborator'").groupBy(*KEY, "email").agg(F.sum("n").alias("m"))
+    # A row without a record id counts nothing, but its person is listed.
+    created = own.where("email IS NOT NULL").selectExpr(
+        "module", "email", *[f"if(record_id IS NULL, 0L, {value}) AS {metric}" for value, metric in (("a", "created"), ("b", "modified"), ("n", "created_ytd"))]
+    )
+    contributions = created.unionByName(dated_credits(credits, stats).drop("record_id"), allowMissingColumns=True)
+    return activity_counts(contributions.fillna(0, METRICS))
 
 
 def run_to_completion(
