@@ -39,6 +39,7 @@ from rollcall.sinks.daily_store import read_daily_counts, write_daily_counts
 from rollcall.sinks.report_store import read_report, read_reports, write_report
 from rollcall.sources.catalog import module_catalog_scan as catalog_scan
 from rollcall.sources.tables import REQUIRED, Inputs, raw_table
+from rollcall.sources.workbook_exports import store_workbook_inputs
 from rollcall.specs import METRICS, NAME_AGENCY, UNIT_AGENCY, Period
 
 # Run date of the packaged job definitions: the November 2026 run, which
@@ -340,6 +341,29 @@ def report_sort(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return A.with_position(rows, UNIT_AGENCY)
 
 
+def reports_from_workbooks(spark: SparkSession, workbooks: str, as_of=None) -> DataFrame:
+    """Both agencies' report rows from a folder of original workbooks (see ``sources.workbook_exports``).
+
+    The sheets are decoded once and stored in the session's checkpoint folder.
+    Columns: ``agency``, the roster's columns, the flag, the totals and the counts
+    per module, under their working names.
+    """
+    root = work_dir(spark, "workbook_inputs")
+    store_workbook_inputs(spark, workbooks, root)
+    return both_reports(spark, root, as_of)
+
+
+def both_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The rows of both agencies' reports in one table, counted once."""
+    run = _run(spark, root, as_of)
+    pivot = run.roster_pivot([run.unit_roster, run.name_roster])
+    counts = (FLAG, *METRICS, *module_columns(run.modules))
+    none = F.lit(None).cast("string")
+    unit = run.report_rows(UNIT_AGENCY, pivot).select(F.lit("unit").alias("agency"), "unit", "job_class", "name", "email", *counts)
+    named = run.report_rows(NAME_AGENCY, pivot)
+    return unit.unionAll(named.select(F.lit("name"), none, none, "full_name", "email", *counts))
+
+
 def metric_labels(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Display header of every module metric column for the report month."""
     p = _period(as_of)

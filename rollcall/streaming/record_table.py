@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators.versions import current_versions
@@ -23,12 +24,13 @@ from rollcall.sources.tables import SCHEMAS
 from rollcall.streaming.activity_stream import read_export_stream
 
 MERGE_EVERY = 16
+PART_SCHEMA = T.StructType([*SCHEMAS["module_records"], T.StructField("batch", T.LongType())])
 
 
 def _candidates(spark: SparkSession, root: str, upto: int, merge_every: int) -> DataFrame:
     """Rows that hold each record's current version after batch ``upto``."""
     merged = upto // merge_every * merge_every - 1
-    arrived = spark.read.schema(SCHEMAS["module_records"].add("batch", "long")).parquet(f"{root}/arrived")
+    arrived = spark.read.schema(PART_SCHEMA).parquet(f"{root}/arrived")
     parts = arrived.where((F.col("batch") > merged) & (F.col("batch") <= upto)).drop("batch")
     if merged < 0:
         return parts

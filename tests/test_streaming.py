@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.plans import jobs
@@ -68,3 +69,31 @@ def test_stream_replayed_batch_is_not_double_counted(spark):
     again = _rows(run_to_completion(spark, recs, cols, users, f"{work}/job", PERIOD))
     assert once == again
     assert once == _rows(jobs.activity_counts(spark, root, as_of=PERIOD))
+
+
+def test_current_records_survive_a_stop_in_mid_batch(spark, sf0001, monkeypatch):
+    from rollcall.operators.versions import current_versions
+    from rollcall.streaming import record_table
+
+    work = tempfile.mkdtemp(prefix="rollcall-records-")
+    records = read_input(spark, sf0001, "module_records")
+    _split(records, f"{work}/arriving", 7)
+    _split(records.limit(100), f"{work}/arriving", 1)
+
+    written = []
+
+    def stopped(rows):
+        # The fourth merge is stopped after its batch was begun.
+        written.append(rows)
+        if len(written) == 4:
+            raise RuntimeError("stopped on purpose")
+        return current_versions(rows)
+
+    monkeypatch.setattr(record_table, "current_versions", stopped)
+    first = record_table.start_record_merge(spark, f"{work}/arriving", f"{work}/table", 1, merge_every=3)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        first.awaitTermination()
+    monkeypatch.undo()
+    record_table.start_record_merge(spark, f"{work}/arriving", f"{work}/table", 1, merge_every=3).awaitTermination()
+    found = record_table.current_records(spark, f"{work}/table", merge_every=3)
+    assert _rows(found.na.fill("")) == _rows(current_versions(records).na.fill(""))
