@@ -7,7 +7,6 @@ whole-stage-codegen stage and pushes the null checks into the Parquet reader.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -108,10 +107,3 @@ def fill_zero(df: DataFrame, text_fill: str = "0", number_fill: int = 0) -> Data
         else:
             exprs.append(c)
     return df.selectExpr(*exprs)
-
-
-def select_by_pattern(columns: Iterable[str], include: str, exclude: str | None = None) -> list[str]:
-    """Names that match ``include`` and not ``exclude`` (regular expressions, searched)."""
-    inc = re.compile(include)
-    exc = re.compile(exclude) if exclude else None
-    return [c for c in columns if inc.search(c) and not (exc and exc.search(c))]

@@ -233,8 +233,8 @@ def activity_counts(contributions: DataFrame) -> DataFrame:
     )
 
 
-def module_metric_pivot(contributions: DataFrame, modules: Sequence[ModuleSpec]) -> DataFrame:
-    """One row per e-mail with ``metric_module`` columns, module-major.
+def module_metric_pivot(contributions: DataFrame, modules: Sequence[ModuleSpec], by: Sequence[str] = ("email",)) -> DataFrame:
+    """One row per e-mail (or other key) with ``metric_module`` columns, module-major.
 
     Built as a single aggregation of conditional sums straight from the
     contribution rows (no intermediate per-module table and no ``pivot``,
@@ -249,7 +249,7 @@ def module_metric_pivot(contributions: DataFrame, modules: Sequence[ModuleSpec])
         for spec in modules
         for metric in METRICS
     ]
-    return contributions.groupBy("email").agg(*aggs)
+    return contributions.groupBy(*by).agg(*aggs)
 
 
 def total_sql(modules: Sequence[ModuleSpec]) -> dict[str, str]:
@@ -261,10 +261,10 @@ def total_sql(modules: Sequence[ModuleSpec]) -> dict[str, str]:
     return out
 
 
-def row_totals(pivot: DataFrame, modules: Sequence[ModuleSpec]) -> DataFrame:
-    """Per e-mail, the six totals over all modules."""
+def row_totals(pivot: DataFrame, modules: Sequence[ModuleSpec], by: Sequence[str] = ("email",)) -> DataFrame:
+    """Per e-mail (or other key), the six totals over all modules."""
     totals = total_sql(modules)
-    return pivot.selectExpr("email", *[f"{totals[m]} AS {m}" for m in METRICS])
+    return pivot.selectExpr(*by, *[f"{totals[m]} AS {m}" for m in METRICS])
 
 
 def zero_flag_sql(totals: dict[str, str] | None = None) -> str:

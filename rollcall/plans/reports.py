@@ -19,7 +19,7 @@ from rollcall.operators import counts as C
 from rollcall.operators.joins import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, is_bounded, user_directory
 from rollcall.operators.report import FLAG, compile_report, layout, roster_counts
 from rollcall.plans.rosters import name_roster, unit_roster
-from rollcall.sinks.report_store import read_report, read_reports, write_periods, write_report
+from rollcall.sinks.report_store import read_report, write_report
 from rollcall.sources.catalog import ModuleSpec, load_modules
 from rollcall.sources.tables import InputLocation, Inputs
 from rollcall.functions import dates as D
@@ -191,8 +191,8 @@ def written_summary(spark: SparkSession, output_roots: dict[str, str], period: P
     return out
 
 
-def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataFrame) -> DataFrame:
-    """A row per e-mail with the totals of many report months next to each other.
+def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataFrame, by: Sequence[str] = ("email",)) -> DataFrame:
+    """A row per e-mail (or per ``module`` and ``email``) with the totals of many report months next to each other.
 
     Window totals end in the month's place in ``periods`` (``created_0``); the
     whole-export totals are the same in every month.  All are conditional sums
@@ -214,7 +214,7 @@ def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataF
     credits = C.collaborator_credits(collaborators, directory, emails)
     # An orphan collaboration counts once in the whole-export total and in no window.
     collab = credits.join(copies, C.KEY, "left").selectExpr(
-        "email",
+        *by,
         "0L AS created_ytd",
         "m * coalesce(ytd, 1L) AS collab_created_ytd",
         *[f"0L AS {name}" for name in window],
@@ -223,8 +223,9 @@ def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataF
     own = (
         records.where("record_id IS NOT NULL")
         .join(emails.withColumnRenamed("email", "reported_by_email"), "reported_by_email", "left_semi")
+        .withColumnRenamed("reported_by_email", "email")
         .selectExpr(
-            "reported_by_email AS email",
+            *by,
             "1L AS created_ytd",
             "0L AS collab_created_ytd",
             *[f"CAST({test} AS BIGINT) AS {name}" for name, test in window.items()],
@@ -232,17 +233,17 @@ def totals_side_by_side(run: ReportRun, periods: Sequence[Period], emails: DataF
         )
     )
     sums = own.unionByName(collab)
-    return sums.groupBy("email").agg(*[F.sum(c).alias(c) for c in sums.columns if c != "email"])
+    return sums.groupBy(*by).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in by])
 
 
-def totals_by_month(run: ReportRun, periods: Sequence[Period], emails: DataFrame) -> DataFrame:
+def totals_by_month(run: ReportRun, periods: Sequence[Period], emails: DataFrame, by: Sequence[str] = ("email",)) -> DataFrame:
     """(email, month, six metrics): ``totals_side_by_side`` with a row per month."""
     months = [
         f"DATE'{p.month.isoformat()}', " + ", ".join(f"{metric}_{i}" for metric in WINDOW_METRICS)
         for i, p in enumerate(periods)
     ]
     by_month = f"stack({len(periods)}, {', '.join(months)}) AS (month, {', '.join(WINDOW_METRICS)})"
-    return totals_side_by_side(run, periods, emails).selectExpr("email", "created_ytd", "collab_created_ytd", by_month)
+    return totals_side_by_side(run, periods, emails, by).selectExpr(*by, "created_ytd", "collab_created_ytd", by_month)
 
 
 def report_backfill(
@@ -254,8 +255,9 @@ def report_backfill(
     """Unit-agency report rows for many months from one count of activity.
 
     The result is a long table: period, unit, name, email, the six totals and
-    the flag, one row per (month, roster row).  With ``output_root``, each
-    month is written as its own partition and the result is read back.
+    the flag, one row per (month, roster row).  With ``output_root``, each month's
+    full report is also written there as the month's partition, like the monthly
+    run does; all are laid out from one checkpointed count.
     """
     if not periods:
         raise ValueError("no periods to backfill")
@@ -263,14 +265,21 @@ def report_backfill(
     run = ReportRun(spark, where, periods[-1])
     roster = run.unit_roster
     emails, _ = run.roster_emails([roster])
-    totals = totals_by_month(run, periods, emails)
+    if output_root:
+        counts = C.module_metric_pivot(totals_by_month(run, periods, emails, ("module", "email")), run.modules, ("email", "month")).checkpoint()
+        for p in periods:
+            pivot = counts.where(F.col("month") == p.month).drop("month")
+            write_report(compile_report(roster, pivot, run.modules, p, UNIT_AGENCY), output_root, p.output_label)
+        totals = C.row_totals(counts, run.modules, ("email", "month"))
+    else:
+        totals = totals_by_month(run, periods, emails)
     roster_months = roster.select(
         F.coalesce(F.col("unit"), F.lit("0")).alias("unit"),
         "name",
         "email",
         F.explode(F.array(*[F.lit(p.month) for p in periods])).alias("month"),
     )
-    rows = (
+    return (
         roster_months.join(totals, ["email", "month"], "left")
         .select(
             F.date_format("month", "yyyy-MM").alias("period"),
@@ -281,10 +290,6 @@ def report_backfill(
         )
         .withColumn(FLAG, C.zero_flag())
     )
-    if output_root:
-        write_periods(rows, output_root)
-        return read_periods_back(spark, output_root, [p.output_label for p in periods])
-    return rows
 
 
 def period_over_period(
@@ -312,12 +317,6 @@ def period_over_period(
     )
 
 
-def read_periods_back(spark: SparkSession, root: str, labels: Sequence[str]) -> DataFrame:
-    df = read_reports(spark, root).where(F.col("period").isin(*labels))
-    cols = ["period", "unit", "name", "email", *METRICS, FLAG]
-    return df.select(*cols)
-
-
 def roster_created_counts(roster: DataFrame, records: DataFrame, period: Period) -> DataFrame:
     """Per unit roster row: unit (null written '0'), name, email and records created in the window.
 

@@ -45,18 +45,6 @@ def _month(root: str, period_label: str) -> str:
     return f"{root.rstrip('/')}/{PERIOD}={period_label}"
 
 
-def write_periods(rows: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Write a long table that already carries a ``period`` column, one partition per value."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", "true")
-        .partitionBy(PERIOD)
-        .format(fmt)
-        .save(root)
-    )
-
-
 def read_reports(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """All written months of one agency, with ``period`` as a string column.
 

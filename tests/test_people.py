@@ -175,3 +175,16 @@ def test_daily_counts_add_up_to_window_counts(spark, sf0001, tmp_path):
     kept = read_daily_counts(spark, root).where("month != '2026-10'").drop("month").checkpoint()
     write_daily_counts(kept, root, stored_months(spark, root))
     assert sorted(map(tuple, read_daily_counts(spark, root).drop("month").collect())) == [r for r in once if r[0].strftime("%Y-%m") != "2026-10"]
+
+
+def test_backfill_writes_each_month_as_the_monthly_run_does(spark, sf0001, tmp_path):
+    from rollcall.sinks.report_store import read_report
+    from rollcall.specs import Period
+
+    root = str(tmp_path / "unit")
+    jobs.report_backfill(spark, sf0001, root).count()
+    for as_of, label in (("2025-11-15", "2025-10"), ("2026-10-15", "2026-09")):
+        report = jobs.unit_staff_report(spark, sf0001, as_of=Period.of(as_of))
+        written = read_report(spark, root, label)
+        assert written.columns == report.columns and len(written.columns) == 47
+        assert sorted(map(str, written.collect())) == sorted(map(str, report.collect()))
