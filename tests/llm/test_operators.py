@@ -145,6 +145,8 @@ def test_passages_shared_by_documents_are_found_and_cut(docs, empty, texts):
     left = {r["doc_id"]: r["text"] for r in passages.drop_repeated_passages(docs).collect()}
     assert left[8] == texts[8].split("\n")[0] and left[9] == texts[9] and 5 not in left and left[0] is None
     assert passages.repeated_passages(empty).count() == 0
+    clashing = docs.withColumnsRenamed({"kept": "_spans", "lang": "start_word"})
+    assert passages.drop_repeated_passages(clashing).columns == clashing.columns
 
 
 def test_passages_with_one_changed_word_are_found(spark):
@@ -158,11 +160,47 @@ def test_passages_with_one_changed_word_are_found(spark):
     assert sum((2 * k + 1, 2 * k) in found for k in range(400)) >= 398
 
 
-def test_window_places_are_those_of_the_least_hashes():
+def test_passages_are_found_though_a_shorter_document_holds_a_part(spark):
+    rows = []
+    for k in range(200):
+        words = [f"w{k}.{i}" for i in range(200)]
+        rows += [(3 * k, " ".join(words[4:50])), (3 * k + 1, " ".join([*words[60:80], *words[:50]])), (3 * k + 2, " ".join([*words[:50], *words[90:130]]))]
+    found = {(r["doc_id"], r["source_id"]): (r["start_word"], r["end_word"]) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(3 * k + 2, 3 * k + 1): (0, 50) for k in range(200)}
+
+
+def test_passages_equal_those_of_comparing_all_stretches(spark):
+    pick = random.Random(21)
+    pieces = [[f"p{k}.{i}" for i in range(pick.choice([8, 24, 30, 49, 50, 70, 130]))] for k in range(30)]
+    texts = {}
+    for doc in range(120):
+        words: list[str] = []
+        for piece in pick.choices(pieces, k=pick.randint(1, 6)):
+            words += piece[pick.choice([0, 0, 3]) :] + [f"d{doc}.{len(words) + i}" for i in range(pick.choice([0, 5, 9]))]
+        texts[doc] = words
+    holders = defaultdict(set)
+    for doc, words in texts.items():
+        for start in range(len(words) - 49):
+            holders[tuple(words[start : start + 50])].add((len(words), doc))
+    rows = passages.repeated_passages(spark.createDataFrame([(k, " \n".join(w)) for k, w in texts.items()], "doc_id long, text string").repartition(4)).collect()
+    found = defaultdict(set)
+    for row in rows:
+        found[row["doc_id"]] |= set(range(row["start_word"], row["end_word"]))
+    for doc, words in texts.items():
+        covered, shared = set(), set()
+        for start in range(len(words) - 49):
+            own = holders[tuple(words[start : start + 50])]
+            covered |= set(range(start, start + 50)) if min(own)[0] < len(words) else set()
+            shared |= set(range(start, start + 50)) if len(own) > 1 else set()
+        # Of equally long documents either may be the source.
+        assert covered <= found[doc] <= shared
+
+
+def test_least_places_are_those_of_the_least_hashes():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 300).astype(np.uint64) << np.uint64(1)
     first = np.array([0, 5, 5, 120, 300])
-    expected = {start + int(np.argmin(hashes[start : start + 20])) for a, b in zip(first[:-1], first[1:]) for start in range(a, b - 19)}
-    assert set(passages.window_places(hashes, first, 20).tolist()) == expected
+    expected = [(start, start + int(np.argmin(hashes[start : start + 20]))) for a, b in zip(first[:-1], first[1:]) for start in range(a, b - 19)]
+    assert list(zip(*(column.tolist() for column in passages.least_places(hashes, first, 20)))) == expected
 
 
 def _counts(text: str) -> tuple:
