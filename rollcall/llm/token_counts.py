@@ -2,8 +2,8 @@
 
 A text is cut into leaves of a few dozen pre-tokens, always before white space,
 where no token can cross.  A segment tree keeps the sums of characters and tokens
-over the leaves.  An edit finds its leaves by the character sums, encodes them
-anew together with their neighbours, and updates the sums above them.
+over the leaves.  An edit finds its leaves by the character sums, cuts and encodes
+them anew together with their neighbours, and updates the sums above them.
 """
 
 from __future__ import annotations
@@ -27,24 +27,32 @@ _CUT = re.compile(r"(?<=[^\s\x85\xa0])(?=[\x20\n])")
 Edit = tuple[int, int, str]
 
 
+def _cut(text: str) -> list[str]:
+    """The text in leaves."""
+    leaves, start = [], 0
+    while start < len(text):
+        cut = _CUT.search(text, start + LEAF_CHARS)
+        end = cut.start() if cut else len(text)
+        leaves.append(text[start:end])
+        start = end
+    return leaves
+
+
 class CountedText:
     """A text with its token count, kept up to date through edits."""
 
     def __init__(self, text: str, encoder: Encoder):
         self.encoder = encoder
         self.encoded_chars = 0
-        self.leaves = []
-        start = 0
-        while start < len(text):
-            cut = _CUT.search(text, start + LEAF_CHARS)
-            end = cut.start() if cut else len(text)
-            self.leaves.append(text[start:end])
-            start = end
+        self.leaves = _cut(text)
+        self._build([self._count(leaf) for leaf in self.leaves])
+
+    def _build(self, counts: list[int]) -> None:
+        """The sums over all leaves, given the tokens of each."""
         self.width = 1 << max(0, len(self.leaves) - 1).bit_length()
-        self.chars = [0] * (2 * self.width)
-        self.counts = [0] * (2 * self.width)
-        for at, leaf in enumerate(self.leaves):
-            self.chars[self.width + at], self.counts[self.width + at] = len(leaf), self._count(leaf)
+        rest = [0] * (self.width - len(self.leaves))
+        self.chars = [0] * self.width + list(map(len, self.leaves)) + rest
+        self.counts = [0] * self.width + counts + rest
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
@@ -101,10 +109,17 @@ class CountedText:
         left, right = max(left, 0), min(right, len(self.leaves) - 1)
         begin -= sum(map(len, self.leaves[left:first]))
         old = "".join(self.leaves[left : right + 1])
-        for at in range(left + 1, right + 1):
-            if self.leaves[at]:
-                self._put(at, "")
-        self._put(left, old[: start - begin] + replacement + old[end - begin :])
+        new = _cut(old[: start - begin] + replacement + old[end - begin :])
+        room = right + 1 - left
+        if len(new) <= room:
+            for at, leaf in enumerate(new + [""] * (room - len(new)), left):
+                if leaf or self.leaves[at]:
+                    self._put(at, leaf)
+        else:
+            counts = self.counts[self.width : self.width + len(self.leaves)]
+            self.leaves[left : right + 1] = new
+            counts[left : right + 1] = map(self._count, new)
+            self._build(counts)
 
 
 def repeated_lines(text: str) -> list[Edit]:

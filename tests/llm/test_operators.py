@@ -93,10 +93,32 @@ def test_ids_equal_those_of_the_tokenizer_library(texts):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in [*texts.values(), "a<|endoftext|>b", "I'll  's\n\n x"]:
+    space = " " * 30_000
+    long = [space, f"a{space}b", f"a\n{space}\t<|endoftext|>", f"{space}é{space[1:]}\n.", f"<|endoftext|>{space}'s"]
+    for text in [*texts.values(), *long, "a<|endoftext|>b", "I'll  's\n\n x"]:
         assert Encoder(ranks()).ids(text or "").tolist() == reference.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_million_spaces_have_the_ids_of_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    text = f"a{' ' * 1_000_000}b"
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert Encoder(ranks()).ids(text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def test_edits_of_longer_texts_encode_proportionally_more():
+    encoder, again = Encoder(ranks()), []
+    for lines in (1000, 2000):
+        text = "\n".join(prose(k if k % 2 else 0, 12) for k in range(lines))
+        counted = CountedText(text, encoder)
+        before = counted.encoded_chars
+        for edit in repeated_lines(text):
+            counted.edit(*edit)
+        again.append(counted.encoded_chars - before)
+    assert again[1] < 2.2 * again[0]
+
+
 def test_counts_follow_random_edits():
     encoder, rng = Encoder(ranks()), random.Random(3)
     for seed in range(15):
