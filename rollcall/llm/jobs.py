@@ -17,7 +17,7 @@ from rollcall.llm.licenses import license_notices, notice_table
 from rollcall.llm.near_copies import near_copies
 from rollcall.llm.passages import repeated_passages
 from rollcall.llm.personal_data import SpanModel, find_personal_data
-from rollcall.llm.pieces import segment
+from rollcall.llm.pieces import piece_scores, segment
 from rollcall.llm.ranked import ranked_documents
 from rollcall.llm.tables import stored
 from rollcall.llm.token_counts import count_through_edits
@@ -90,7 +90,8 @@ def documents_with_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """The three best segmentations of each document, as counts and checksums."""
-    found = segment(_table(spark, root, "documents"), _vocabulary(PIECES))
+    docs, model = _table(spark, root, "documents"), _vocabulary(PIECES)
+    found = segment(docs, model, piece_scores(docs, model))
     return found.select("doc_id", "rank", "score", F.expr("octet_length(ids) div 4").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "lossless")
 
 

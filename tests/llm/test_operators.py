@@ -19,7 +19,7 @@ from rollcall.llm import near_copies as near_copies_module
 from rollcall.llm import licenses, packing, passages, quality, search, sharding
 from rollcall.llm.near_copies import keep_one_of_each, near_copies
 from rollcall.llm.personal_data import SpanModel, base_spans, find_personal_data, redact
-from rollcall.llm.pieces import PieceLattice, decode, segment
+from rollcall.llm.pieces import PieceLattice, decode, piece_scores, segment
 from rollcall.llm.token_counts import CountedText, count_through_edits, repeated_lines
 from rollcall.llm.tokens import Encoder
 
@@ -368,3 +368,16 @@ def test_segmentations_are_the_best_ones_and_decode(docs, empty, texts):
     found = decode(segment(docs, piece_model()), piece_model()).collect()
     assert all(row["decoded"] == (texts[row["doc_id"]] or "") and row["lossless"] for row in found)
     assert segment(empty, piece_model()).count() == 0
+
+
+def test_best_segmentations_are_as_short_as_those_of_the_library(spark):
+    import sentencepiece
+
+    known = {k: prose(k, 300) + " Released under a license, see page 12." for k in range(80)}
+    docs = spark.createDataFrame([*known.items(), (99, None), (None, "x")], "doc_id long, text string")
+    scores = piece_scores(docs, piece_model())
+    best = segment(docs, piece_model(), scores).where("rank = 1").collect()
+    own = sum(len(row["ids"]) // 4 for row in best if row["doc_id"] in known)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    assert own <= 1.02 * sum(map(len, library.encode(list(known.values()))))
+    assert len(piece_scores(docs.limit(0), piece_model())) == len(scores)
