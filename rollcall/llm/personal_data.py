@@ -2,7 +2,8 @@
 
 Plain patterns find well-formed e-mail addresses, IP addresses, payment cards
 and international phone numbers.  Looser generators then propose further spans,
-which may overlap: national phone numbers, masked e-mail addresses and secrets.
+which may overlap: national phone numbers, masked e-mail addresses, IPv6 addresses,
+bank accounts (IBAN) and secrets.
 Boosted trees score these by their format and the words before them, and a
 threshold per kind, calibrated on held-out examples, selects among them.
 """
@@ -15,6 +16,7 @@ import random
 import re
 import sys
 from dataclasses import dataclass
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Span = tuple[str, int, int]
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "iban")
 BASE_KINDS = KINDS[:4]
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -37,6 +39,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_DIGIT = re.compile(r"[0-9]")
 _WORTH_A_LOOK = re.compile(r"[0-9@]|[\[(][aA][tT][\])]")
 
 _GENERATORS = {
@@ -46,13 +49,17 @@ _GENERATORS = {
         re.compile(r"(?<![0-9.+-])\(?[0-9]{2,6}\)?(?:[\x20./-]{1,2}[0-9]{2,12}){1,4}(?![0-9.-]?[0-9])"),
         re.compile(r"(?<![0-9.+-])[0-9]{5,15}(?![0-9.-]?[0-9])"),
     ],
-    "secret": [re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,40}[0-9])[A-Za-z0-9_+/=-]{16,}(?![A-Za-z0-9_+/=-])")],
+    "secret": [re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}")],
+    "ip": [re.compile(r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{1,4}|:):[0-9A-Fa-f:]{1,35}(?![0-9A-Za-z:])")],
+    "iban": [re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])")],
 }
 # Words just before a span that speak for its kind, and words that speak against any.
 _HINTS = {
     "email": re.compile(r"mail|contact|write|reach", re.I),
     "phone": re.compile(r"phone|tel|call|mobile|fax|cell|contact", re.I),
     "secret": re.compile(r"token|secret|key|passw|credential|bearer|auth", re.I),
+    "ip": re.compile(r"ip|host|address|server|from", re.I),
+    "iban": re.compile(r"iban|account|bank|transfer|pay", re.I),
 }
 _PLAIN = re.compile(r"order|version|invoice|isbn|page|part|build|checksum|commit|sha|md5|id|ref|year|score|file", re.I)
 _CONTEXT = 24
@@ -63,6 +70,19 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def _checked(kind: str, value: str) -> bool:
+    """Whether the check digits of an IBAN, or the groups of an IPv6 address, are right."""
+    if kind == "iban":
+        account = value.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    if kind == "ip":
+        try:
+            return value.count(":") > 1 and bool(IPv6Address(value))
+        except ValueError:
+            return False
+    return False
+
+
 def _emails(text: str) -> list[Span]:
     """Looks at each @ once, so that long runs of letters cost no more than others."""
     found, free, at = [], 0, text.find("@")
@@ -95,7 +115,9 @@ def _sorted(spans: list[Span]) -> list[Span]:
 
 def candidates(text: str) -> list[Span]:
     """Spans that may be personal data, with a high recall; they may overlap."""
-    return list(dict.fromkeys((kind, *m.span()) for kind, patterns in _GENERATORS.items() for pattern in patterns for m in pattern.finditer(text)))
+    found = ((kind, m) for kind, patterns in _GENERATORS.items() for pattern in patterns for m in pattern.finditer(text))
+    # Long words are no secrets, and a::b is no address.
+    return list(dict.fromkeys((kind, *m.span()) for kind, m in found if kind == "email" or _DIGIT.search(m[0])))
 
 
 def _features(text: str, span: Span) -> list[float]:
@@ -121,6 +143,7 @@ def _features(text: str, span: Span) -> list[float]:
         bool(_HINTS[kind].search(before)),
         bool(_PLAIN.search(before)),
         before[-1:] in "\"'=:",
+        _checked(kind, value),
     ]
 
 
@@ -135,7 +158,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     digits, hexes, lower = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     mixed = digits + lower + lower.upper()
     word = lambda: pick(lower, rng.randint(2, 9))
-    for_kind = {"email": ["mail ", "write to ", "contact "], "phone": ["phone: ", "tel. ", "call ", "mobile "], "secret": ['token = "', "api_key=", 'secret: "', "password "]}
+    for_kind = {"email": ["mail ", "write to ", "contact "], "phone": ["phone: ", "tel. ", "call ", "mobile "], "secret": ['token = "', "api_key=", 'secret: "', "password "], "ip": ["ip ", "host ", "from "], "iban": ["IBAN ", "account ", "pay to "]}
     against = ["order ", "version ", "invoice no. ", "page ", "build ", "ref ", "commit ", "checksum "]
     x, y = [], []
     while len(x) < count:
@@ -148,8 +171,17 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
             real_forms = [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"0{a} {b} {c}", f"0{a[:2]} {b}{c}", f"(0{a}) {b}{c}", f"0{a}/{b}{c}", f"{a}{b}{c}", f"0{a}{b}{c}"]
             other = [f"{pick(digits, 4)}-{pick(digits, 2)}-{pick(digits, 2)}", f"{pick(digits, 2)}/{pick(digits, 2)}/{pick(digits, 4)}", f"{pick(digits, 4)}-{pick(digits, 4)}", f"{pick(digits, 2)} {pick(digits, 3)}", pick(digits, rng.randint(5, 15)), f"{pick(digits, 4)} {pick(digits, rng.randint(6, 10))}"]
             value = rng.choice(real_forms if real else other)
+        elif kind == "ip":
+            groups = [pick(hexes, rng.randint(1, 4)) for _ in range(8)]
+            full, short = ":".join(groups), f"{':'.join(groups[: rng.randint(1, 4)])}::{groups[7]}"
+            value = rng.choice([full, short] if real else [":".join(pick(digits, 2) for _ in range(3)), ":".join(pick(hexes, 2) for _ in range(6)), f"{pick(digits, 2)}:{pick(digits, 2)}"])
+        elif kind == "iban":
+            land, account = pick(lower.upper(), 2), pick(digits, rng.randint(11, 26))
+            check = 98 - int(account + "".join(str(int(c, 36)) for c in land) + "00") % 97
+            value = f"{land}{check if real else (check + rng.randint(1, 96)) % 97:02}{account}"
+            value = " ".join(value[at : at + 4] for at in range(0, len(value), 4)) if rng.random() < 0.5 else value
         else:
-            value = rng.choice([pick(hexes, 40), pick(hexes, 32), pick(mixed, rng.randint(20, 48)), pick(mixed + "+/", rng.randint(49, 1500))]) if real else rng.choice([pick(hexes, 40), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
+            value = rng.choice([pick(hexes, 40), pick(hexes, 32), pick(mixed, rng.randint(20, 48)), pick(mixed + "+/", rng.randint(49, 1500)), pick(lower, rng.randint(20, 80)) + pick(digits, rng.randint(4, 20))]) if real else rng.choice([pick(hexes, 40), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
         # A hash is a secret, and a bare number a phone number, only by what stands before it.
         hint = rng.choice(for_kind[kind]) if real and (kind == "secret" or value.isdigit() or rng.random() < 0.6) else rng.choice(against) if not real and rng.random() < 0.6 else f"{word()} "
         text = f"{word()} {word()} {hint}"
@@ -166,7 +198,7 @@ class SpanModel:
     thresholds: dict[str, float]
 
     @classmethod
-    def train(cls, seed: int = 7, examples: int = 3000, precision: float = 0.98) -> SpanModel:
+    def train(cls, seed: int = 7, examples: int = 5000, precision: float = 0.98) -> SpanModel:
         """Each threshold is the lowest that gives ``precision`` on held-out examples."""
         trees = BoostedTrees.fit(*_examples(seed, examples))
         x, y = _examples(seed + 1, examples)

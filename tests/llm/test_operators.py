@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import near_copies as near_copies_module
 from rollcall.llm import licenses, packing, passages, quality, search, sharding
 from rollcall.llm.near_copies import keep_one_of_each, near_copies
-from rollcall.llm.personal_data import SpanModel, base_spans, find_personal_data, redact
+from rollcall.llm.personal_data import SpanModel, base_spans, find_personal_data, redact, redacted
 from rollcall.llm.pieces import PieceLattice, decode, piece_scores, segment
 from rollcall.llm.token_counts import CountedText, count_through_edits, repeated_lines
 from rollcall.llm.tokens import Encoder
@@ -304,6 +304,19 @@ def test_plain_spans_equal_the_patterns():
         assert [s[1:] for s in spans if s[0] == "ip"] == [m.span() for m in ip.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
 
 
+def test_late_digits_accounts_and_long_addresses_are_masked():
+    # All keys, accounts and addresses are made up or taken from public examples.
+    letters = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    model = SpanModel.train()
+    for text, masked in {
+        f'api_key="{letters}0123456789" and': 'api_key="[SECRET]" and',
+        "pay to DE89 3704 0044 0532 0130 00 today": "pay to [IBAN] today",
+        "host 2001:db8::8a2e:370:7334 is up": "host [IP] is up",
+        "at 12:30:45 the std::vector met Donaudampfschifffahrtsgesellschaft": None,
+    }.items():
+        assert redacted(text, model.spans(text)[1]) == (masked or text)
+
+
 def test_personal_data_is_found_and_masked(spark, empty):
     model = SpanModel.train()
     rows = [(1, "mail a.b@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111"), (2, 'token = "0f3a9c8e7d6b5a4f3e2d1c0b9a8f7e6d5c4b3a2f" from 10.0.0.1'), (3, "version 1.2.3 of 2024-01-05, page 12"), (4, None), (5, "")]
