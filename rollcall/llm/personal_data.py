@@ -49,7 +49,7 @@ _GENERATORS = {
         re.compile(r"(?<![0-9.+-])\(?[0-9]{2,6}\)?(?:[\x20./-]{1,2}[0-9]{2,12}){1,4}(?![0-9.-]?[0-9])"),
         re.compile(r"(?<![0-9.+-])[0-9]{5,15}(?![0-9.-]?[0-9])"),
     ],
-    "secret": [re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}")],
+    "secret": [re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}={0,2}")],
     "ip": [re.compile(r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{1,4}|:):[0-9A-Fa-f:]{1,35}(?![0-9A-Za-z:])")],
     "iban": [re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![0-9A-Za-z])")],
 }
@@ -158,7 +158,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     digits, hexes, lower = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     mixed = digits + lower + lower.upper()
     word = lambda: pick(lower, rng.randint(2, 9))
-    for_kind = {"email": ["mail ", "write to ", "contact "], "phone": ["phone: ", "tel. ", "call ", "mobile "], "secret": ['token = "', "api_key=", 'secret: "', "password "], "ip": ["ip ", "host ", "from "], "iban": ["IBAN ", "account ", "pay to "]}
+    for_kind = {"email": ["mail ", "write to ", "contact "], "phone": ["phone: ", "tel. ", "call ", "mobile "], "secret": ['token = "', "api_key=", 'secret: "', "password ", "password="], "ip": ["ip ", "host ", "from "], "iban": ["IBAN ", "account ", "pay to "]}
     against = ["order ", "version ", "invoice no. ", "page ", "build ", "ref ", "commit ", "checksum "]
     x, y = [], []
     while len(x) < count:
@@ -181,7 +181,7 @@ def _examples(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
             value = f"{land}{check if real else (check + rng.randint(1, 96)) % 97:02}{account}"
             value = " ".join(value[at : at + 4] for at in range(0, len(value), 4)) if rng.random() < 0.5 else value
         else:
-            value = rng.choice([pick(hexes, 40), pick(hexes, 32), pick(mixed, rng.randint(20, 48)), pick(mixed + "+/", rng.randint(49, 1500)), pick(lower, rng.randint(20, 80)) + pick(digits, rng.randint(4, 20))]) if real else rng.choice([pick(hexes, 40), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
+            value = rng.choice([pick(hexes, 40), pick(hexes, rng.randint(16, 64)), pick(hexes, rng.randint(16, 64)), pick(mixed, rng.randint(16, 48)), pick(mixed + "+/", rng.randint(49, 1500)), pick(lower, rng.randint(20, 80)) + pick(digits, rng.randint(4, 20))]) if real else rng.choice([pick(hexes, 40), pick(hexes, rng.randint(16, 64)), f"{word()}-{word()}-{word()}-{pick(digits, 2)}", pick(digits, 18), f"{word()}_{word()}{word()}_{pick(digits, 1)}"])
         # A hash is a secret, and a bare number a phone number, only by what stands before it.
         hint = rng.choice(for_kind[kind]) if real and (kind == "secret" or value.isdigit() or rng.random() < 0.6) else rng.choice(against) if not real and rng.random() < 0.6 else f"{word()} "
         text = f"{word()} {word()} {hint}"
