@@ -5,7 +5,7 @@ bands, least values of its word pairs under several hash functions, retrieve the
 notices with a like window.  A notice of five words fills four of the seven word
 pairs of a window that holds it, so each band meets with a chance of 4/7 and all
 ``BANDS`` fail in about one of a thousand cases; longer notices meet more surely.
-A match counts only if (nearly) all word pairs of the notice stand together.
+A match counts only if a stretch of the notice's length holds (nearly) all its word pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.tables import small_side
+from rollcall.llm.tables import small_side, stored
 
 # Usual short notices of common licenses.
 NOTICES = {
@@ -40,8 +40,12 @@ _WORDS = "filter(split(lower({text}), '[^a-z0-9.]+|[.](?![a-z0-9])'), w -> w !=
 _PAIRS = "CASE WHEN size(words) > 1 THEN transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i])) ELSE array() END"
 
 
+# Every pair is hashed once for each band.
+_HASHES = "array(" + ", ".join(f"transform(pairs, x -> xxhash64(x, {band}))" for band in range(BANDS)) + ")"
+
+
 def _signature(start: str, band: int) -> str:
-    return f"array_min(transform(slice(pairs, {start}, {WINDOW_PAIRS}), x -> xxhash64(x, {band})))"
+    return f"array_min(slice(hashes[{band}], {start}, {WINDOW_PAIRS}))"
 
 
 def notice_table(spark: SparkSession) -> DataFrame:
@@ -52,20 +56,22 @@ def notice_table(spark: SparkSession) -> DataFrame:
 def license_notices(docs: DataFrame, notices: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licenses named in documents: id, ``license_id``, ``word`` and ``contained``.
 
-    One row per document and license: the word (from 0) at which the window of
-    the first match starts, and the largest part of a notice's word pairs found.
-    Case and punctuation do not count.  Null, empty and one-word texts have none.
+    One row per document and license: the word (from 0) at which the first match
+    starts, and the largest part of a notice's word pairs found.  Case and
+    punctuation do not count.  Null, empty and one-word texts have none.  Rows that
+    repeat an id count as one document.
     ``notices`` has the columns ``license_id`` and ``notice``.
     """
     known = notices.where("notice IS NOT NULL").select("license_id", F.expr(_WORDS.format(text="notice")).alias("words"))
-    known = known.select("license_id", F.expr(_PAIRS).alias("pairs")).where("size(pairs) > 0")
+    known = known.select("license_id", F.expr(_PAIRS).alias("pairs")).where("size(pairs) > 0").select("*", F.expr(_HASHES).alias("hashes"))
     every = f"sequence(1, greatest(1, size(pairs) - {WINDOW_PAIRS - 1}))"
     bands = ", ".join(f"struct({k} AS band, {_signature('s', k)} AS signature)" for k in range(BANDS))
-    signed = known.select("license_id", F.expr("array_distinct(pairs)").alias("notice_pairs"), F.explode(F.expr(f"array_distinct(flatten(transform({every}, s -> array({bands}))))")).alias("b")).select("license_id", "notice_pairs", "b.*").cache()
-    longest = signed.agg(F.coalesce(F.max(F.size("notice_pairs")), F.lit(0))).first()[0]
+    signed = known.select("license_id", F.expr("array_distinct(pairs)").alias("notice_pairs"), F.size("pairs").alias("length"), F.explode(F.expr(f"array_distinct(flatten(transform({every}, s -> array({bands}))))")).alias("b")).select("license_id", "notice_pairs", "length", "b.*")
+    signed = stored(signed, "notices")
+    longest = signed.agg(F.coalesce(F.max("length"), F.lit(0))).first()[0]
 
     words = docs.select(F.col(id_column).alias("_id"), F.expr(_WORDS.format(text=f"`{text_column}`")).alias("words"))
-    pairs = words.select("_id", F.expr(_PAIRS).alias("pairs"))
+    pairs = words.select("_id", F.expr(_PAIRS).alias("pairs")).select("*", F.expr(_HASHES).alias("hashes"))
     starts = f"sequence(1, size(pairs), {STRIDE})"
     if signed.count() <= FILTERED_SIGNATURES:
         by_band: dict[int, list[int]] = {}
@@ -79,6 +85,11 @@ def license_notices(docs: DataFrame, notices: DataFrame, id_column: str = "doc_i
     held = f"CASE WHEN size(pairs) > 0 THEN transform({starts}, s -> struct(s - 1 AS word, {around} AS around, array({bands}) AS bands)) END"
     windows = pairs.select("_id", F.explode_outer(F.expr(held)).alias("w")).where("w IS NOT NULL").select("_id", "w.*")
     found = windows.select("_id", "word", "around", F.explode("bands").alias("b")).select("_id", "word", "around", "b.*").join(small_side(signed, 16 * max(1, longest)), ["band", "signature"])
-    contained = F.size(F.array_intersect("around", "notice_pairs")) / F.size("notice_pairs")
-    matched = found.select("_id", "license_id", "word", contained.alias("contained")).where(F.col("contained") >= CONTAINED)
-    return matched.groupBy(F.col("_id").alias(id_column), "license_id").agg(F.min("word").alias("word"), F.max("contained").alias("contained"))
+    # The notice may start up to its own length before the window, or anywhere in it.
+    place, stretch = f"least(word + 1, {longest + 1})", f"length + length div {int(1 / (1 - CONTAINED))}"
+    part = f"size(array_intersect(slice(around, t, {stretch}), notice_pairs)) / size(notice_pairs)"
+    best = f"array_max(transform(sequence(greatest(1, {place} - length), least(size(around), {place} + {WINDOW_PAIRS - 1})), t -> struct({part} AS contained, {place} - t AS back)))"
+    matched = found.select("_id", "license_id", "word", F.expr(best).alias("best")).where(F.col("best.contained") >= CONTAINED)
+    return matched.groupBy(F.col("_id").alias(id_column), "license_id").agg(
+        F.min(F.col("word") - F.col("best.back")).cast("int").alias("word"), F.max("best.contained").alias("contained")
+    )

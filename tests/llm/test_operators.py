@@ -345,6 +345,43 @@ def test_short_notices_are_found_whatever_their_hashes(spark):
     assert sum((k, f"own-{k}") in found for k, _ in rows) >= 396
 
 
+def test_licenses_that_a_text_only_mentions_are_not_reported(spark):
+    texts = {
+        1: "Licensed under the Apache License. This file is not under the MIT License of the older release.",
+        2: "It is licensed under the terms below. We do not use the BSD License here.",
+        3: "One two three. Licensed, under the MIT license! And the BSD License.",
+    }
+    docs = spark.createDataFrame([*texts.items(), (3, texts[3])], "doc_id long, text string")
+    found = [tuple(r) for r in licenses.license_notices(docs, licenses.notice_table(spark)).collect()]
+    assert found == [(3, "MIT", 3, 1.0)]
+
+
+def test_license_scan_equals_looking_at_every_place(spark):
+    pick = random.Random(31)
+    words = "the under license of a file mit gpl terms free".split()
+    notices = [(f"n{k}", " ".join(pick.choices(words, k=pick.randint(6, 25)))) for k in range(20)]
+    texts = []
+    for doc in range(150):
+        parts = [" ".join(pick.choices(words, k=pick.randint(0, 30)))]
+        for _ in range(pick.randint(0, 2)):
+            notice = pick.choice(notices)[1].split()
+            if pick.random() < 0.4:
+                notice[pick.randrange(len(notice))] = "other"
+            parts += [" ".join(notice), " ".join(pick.choices(words, k=pick.randint(0, 30)))]
+        texts.append((doc, " ".join(parts)))
+    expected = set()
+    for doc, text in texts:
+        own = list(zip(text.split(), text.split()[1:]))
+        for name, notice in notices:
+            pairs = list(zip(notice.split(), notice.split()[1:]))
+            size = len(pairs) + len(pairs) // 20
+            if any(len(set(own[at : at + size]) & set(pairs)) >= 0.95 * len(set(pairs)) for at in range(len(own))):
+                expected.add((doc, name))
+    rows = licenses.license_notices(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(notices, "license_id string, notice string")).collect()
+    found = {(r["doc_id"], r["license_id"]) for r in rows}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 50
+
+
 def test_license_notices(spark, docs, empty):
     notices = licenses.notice_table(spark)
     rows = [(k, f"{prose(k, k)} {text}. {prose(k + 1, 9)}") for k, text in enumerate(t for texts in licenses.NOTICES.values() for t in texts)]
