@@ -5,12 +5,15 @@ bands, least values of its word pairs under several hash functions, retrieve the
 notices with a like window.  A notice of five words fills four of the seven word
 pairs of a window that holds it, so each band meets with a chance of 4/7 and all
 ``BANDS`` fail in about one of a thousand cases; longer notices meet more surely.
+Texts without the longest words of any notice hold none and are passed over first.
 A match counts only if a stretch of the notice's length holds (nearly) all its word pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.tables import small_side, stored
@@ -35,17 +38,15 @@ BANDS = 8
 CONTAINED = 0.95
 # Up to this many notice signatures are put into the filter of the scan.
 FILTERED_SIGNATURES = 50_000
+# Up to this many words are looked for in texts before these are cut into words.
+FILTERED_WORDS = 200
 
 _WORDS = "filter(split(lower({text}), '[^a-z0-9.]+|[.](?![a-z0-9])'), w -> w != '')"
 _PAIRS = "CASE WHEN size(words) > 1 THEN transform(sequence(1, size(words) - 1), i -> xxhash64(words[i - 1], words[i])) ELSE array() END"
 
 
-# Every pair is hashed once for each band.
-_HASHES = "array(" + ", ".join(f"transform(pairs, x -> xxhash64(x, {band}))" for band in range(BANDS)) + ")"
-
-
 def _signature(start: str, band: int) -> str:
-    return f"array_min(slice(hashes[{band}], {start}, {WINDOW_PAIRS}))"
+    return f"array_min(transform(slice(pairs, {start}, {WINDOW_PAIRS}), x -> xxhash64(x, {band})))"
 
 
 def notice_table(spark: SparkSession) -> DataFrame:
@@ -53,6 +54,21 @@ def notice_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(name, text) for name, texts in NOTICES.items() for text in texts], "license_id string, notice string")
 
 
+def _worth_reading(docs: DataFrame, known: DataFrame, text_column: str) -> DataFrame:
+    """The documents that can hold a notice.
+
+    Each missing word costs a notice at least one word pair, so a match has one of
+    the longest words, if these are one more than the pairs that may be missing.
+    """
+    missing = f"floor({1 - CONTAINED:.6f} * size(array_distinct(pairs)))"
+    longest = f"slice(array_sort(array_distinct(words), (a, b) -> length(b) - length(a)), 1, int({missing}) + 1)"
+    needed = [row[0] for row in known.select(F.explode(F.expr(longest))).distinct().limit(FILTERED_WORDS + 1).collect()]
+    if len(needed) > FILTERED_WORDS:
+        return docs
+    text = F.lower(text_column)
+    return docs.where(reduce(Column.__or__, [F.contains(text, F.lit(word)) for word in needed], F.lit(False)))
+
+
 def license_notices(docs: DataFrame, notices: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Licenses named in documents: id, ``license_id``, ``word`` and ``contained``.
 
@@ -63,15 +79,16 @@ def license_notices(docs: DataFrame, notices: DataFrame, id_column: str = "doc_i
     ``notices`` has the columns ``license_id`` and ``notice``.
     """
     known = notices.where("notice IS NOT NULL").select("license_id", F.expr(_WORDS.format(text="notice")).alias("words"))
-    known = known.select("license_id", F.expr(_PAIRS).alias("pairs")).where("size(pairs) > 0").select("*", F.expr(_HASHES).alias("hashes"))
+    known = known.select("license_id", "words", F.expr(_PAIRS).alias("pairs")).where("size(pairs) > 0")
     every = f"sequence(1, greatest(1, size(pairs) - {WINDOW_PAIRS - 1}))"
     bands = ", ".join(f"struct({k} AS band, {_signature('s', k)} AS signature)" for k in range(BANDS))
     signed = known.select("license_id", F.expr("array_distinct(pairs)").alias("notice_pairs"), F.size("pairs").alias("length"), F.explode(F.expr(f"array_distinct(flatten(transform({every}, s -> array({bands}))))")).alias("b")).select("license_id", "notice_pairs", "length", "b.*")
     signed = stored(signed, "notices")
     longest = signed.agg(F.coalesce(F.max("length"), F.lit(0))).first()[0]
 
+    docs = _worth_reading(docs, known, text_column)
     words = docs.select(F.col(id_column).alias("_id"), F.expr(_WORDS.format(text=f"`{text_column}`")).alias("words"))
-    pairs = words.select("_id", F.expr(_PAIRS).alias("pairs")).select("*", F.expr(_HASHES).alias("hashes"))
+    pairs = words.select("_id", F.expr(_PAIRS).alias("pairs"))
     starts = f"sequence(1, size(pairs), {STRIDE})"
     if signed.count() <= FILTERED_SIGNATURES:
         by_band: dict[int, list[int]] = {}
