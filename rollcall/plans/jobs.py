@@ -17,7 +17,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rollcall.functions import dates as D
 from rollcall.functions.text import full_name as full_name_of, strip_whitespace as strip_ws

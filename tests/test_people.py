@@ -6,7 +6,6 @@ import random
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollcall.functions.text import matching_form
 from rollcall.operators.people import name_suggestions, person_identities
