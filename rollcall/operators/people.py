@@ -2,6 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +18,13 @@ from rollcall.operators.cleaning import active_users
 from rollcall.operators.components import connected_components
 from rollcall.operators.counts import KEY
 
+# The functions of this module run in Python workers; they are shipped by
+# value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FARTHEST_NAME = 2
+# Longer names are compared by their parts.
+SHORT_NAME = 40
 
 
 def person_identities(listings: DataFrame) -> DataFrame:
@@ -35,8 +49,8 @@ def person_identities(listings: DataFrame) -> DataFrame:
     return emails.join(sizes, "person").join(names, "person", "left").select("email", "person", "emails", F.coalesce("names", F.lit(0)).cast("bigint").alias("names"))
 
 
-def _near_names(names: DataFrame, known: DataFrame) -> DataFrame:
-    """(name, known, distance) of all pairs at most ``FARTHEST_NAME`` edits apart.
+def _near_long_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """(name, known) of all pairs that may be at most ``FARTHEST_NAME`` edits apart.
 
     A known name is cut into one part more than there may be edits, so one part
     is unchanged in any name that near.  Joining on a part's text, number and the
@@ -54,8 +68,42 @@ def _near_names(names: DataFrame, known: DataFrame) -> DataFrame:
     sought = names.selectExpr("name", f"inline(transform(array({listed}), p -> struct(length(name) - p.col1 AS size, p.col2 AS part, p.col3 AS shift)))")
     sought = sought.where(f"size >= 0 AND {start} + shift >= 0 AND {end} + shift <= length(name)")
     sought = sought.selectExpr("name", "size", "part", f"substring(name, int({start}) + shift + 1, int({end} - {start})) AS piece")
-    pairs = sought.join(pieces, ["size", "part", "piece"]).select("name", "known").distinct()
-    return pairs.withColumn("distance", F.levenshtein("name", "known", FARTHEST_NAME)).where("distance >= 0")
+    return sought.join(pieces, ["size", "part", "piece"]).select("name", "known")
+
+
+def _shortened(names: DataFrame, column: str) -> DataFrame:
+    """Each name with a hash of every form that lacks at most ``FARTHEST_NAME`` of its characters."""
+    powers = np.full(SHORT_NAME + FARTHEST_NAME, 0x9E3779B97F4A7C15, np.uint64).cumprod(dtype=np.uint64)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.utf8_length(batch.column(0)).to_numpy()
+            for size in np.unique(sizes).tolist():
+                own = batch.column(0).filter(pa.array(sizes == size))
+                codes = np.frombuffer("".join(own.to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, size).astype(np.uint64)
+                for count in range(min(FARTHEST_NAME, size) + 1):
+                    for left_out in combinations(range(size), count):
+                        form = np.delete(codes, left_out, axis=1) @ powers[: size - count]
+                        yield pa.RecordBatch.from_arrays([own, pa.array(form.view(np.int64))], [column, "form"])
+
+    # Few bytes of names become very many rows, so they are spread before that, and never broadcast.
+    spread = names.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(work, f"{column} string, form long").hint("merge")
+
+
+def _near_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """(name, known, distance) of all pairs at most ``FARTHEST_NAME`` edits apart.
+
+    Names that near are equal after at most as many characters are left out of each.
+    Joining on what is left finds all such pairs and hardly any other, however many
+    people share a first name.  As long names have very many such forms,
+    ``_near_long_names`` finds those of more than ``SHORT_NAME`` characters.
+    """
+    short = _shortened(names.where(f"length(name) <= {SHORT_NAME + FARTHEST_NAME}"), "name")
+    pairs = short.join(_shortened(known.where(f"length(known) <= {SHORT_NAME}"), "known"), "form").select("name", "known")
+    long = _near_long_names(names.where(f"length(name) > {SHORT_NAME - FARTHEST_NAME}"), known.where(f"length(known) > {SHORT_NAME}"))
+    near = pairs.union(long).withColumn("distance", F.levenshtein("name", "known", FARTHEST_NAME))
+    return near.where("distance >= 0").distinct()
 
 
 def name_suggestions(unresolved: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import unicodedata
 
 import pytest
 
 from rollcall.functions.text import matching_form
-from rollcall.operators.people import name_suggestions, person_identities
+from rollcall.operators.people import _near_names, _shortened, name_suggestions, person_identities
 from rollcall.operators.streaks import idle_streaks
 from rollcall.operators.versions import current_versions, export_changes
 from rollcall.plans import jobs
@@ -63,6 +64,18 @@ def test_suggestions_equal_comparing_all_names(spark):
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 100
 
 
+def test_suggestions_compare_few_names_though_many_share_a_first_name(spark):
+    # Names made up for the test: one first name, and last names that are far apart.
+    lasts = [hashlib.md5(str(k).encode()).hexdigest()[:12] for k in range(300)]
+    long = "of the very long name that goes on and on"
+    known = spark.createDataFrame([(f"maximiliane {last}",) for last in lasts] + [(f"{long} a",)], "known string")
+    names = spark.createDataFrame([(f"maximiliane {last[1:]}",) for last in lasts] + [(f"{long}s",), (long[:-2],)], "name string")
+    near = _near_names(names, known)
+    assert sorted(tuple(r) for r in near.collect()) == sorted([(f"maximiliane {last[1:]}", f"maximiliane {last}", 1) for last in lasts] + [(f"{long}s", f"{long} a", 2)])
+    forms = _shortened(names.where("length(name) < 40"), "name").join(_shortened(known.where("length(known) < 40"), "known"), "form")
+    assert forms.select("name", "known").distinct().count() == len(lasts)
+
+
 def test_people_are_connected_through_chains_of_names(spark):
     chain = [(f"name {i // 2}", f"m{(i + 1) // 2:02}@example.org") for i in range(40)]
     others = [("Solo", "SOLO@example.org "), ("solo", None), (None, "x@example.org"), ("", "y@example.org"), ("", "x@example.org"), ("name 3", "")]
