@@ -9,7 +9,7 @@ costs least, so only those are searched.
 
 A piece's score is the logarithm of how often it occurs.  Models of merges have ranks
 in place of scores; ``piece_scores`` then counts how often the model's own encoding
-uses each piece, over a bounded sample.
+uses each piece, over all texts.
 """
 
 from __future__ import annotations
@@ -19,23 +19,26 @@ import re
 import sys
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.llm.words import map_slices, strings
+from rollcall.llm.words import map_slices, slices, strings
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEGMENTATIONS = 3
 KEPT_WORDS = 250_000
 KEPT_CHARS = 40
-SCORED_DOCUMENTS = 4000
+# Equal words in this much text are encoded once.
+COUNTED_BYTES = 64 << 20
 _SPACE = "▁"
 _NEVER = float("-inf")
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
@@ -203,27 +206,57 @@ class PieceLattice(dict):
         return self.written([ids])[0].decode(errors="replace")[1:]
 
 
-def piece_scores(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
-    """The score of every piece: the logarithm of its share in the model's own encoding.
+def _word_counts(texts: pa.Array) -> Iterator[tuple[str, int]]:
+    """The different words of some texts, each with the spaces before it but one, and how often they occur."""
+    texts = pc.replace_substring(texts.filter(pc.greater(pc.binary_length(texts), 0)), _SPACE, " ")
+    space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
+    texts = pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing)
+    _, bounds, data = texts.buffers()
+    size = texts.nbytes and int(np.frombuffer(bounds, np.int64)[len(texts)])
+    if size:
+        spaces = np.frombuffer(data, np.uint8)[:size] == 32
+        begins = spaces & ~np.append(False, spaces[:-1])
+        begins[np.frombuffer(bounds, np.int64)[: len(texts)]] = True
+        ends = np.append(np.flatnonzero(begins), size)
+        counts = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), data]).value_counts()
+        yield from zip((word[1:] for word in counts.field(0).to_pylist()), counts.field(1).to_pylist())
 
-    ``SCORED_DOCUMENTS`` documents are encoded, picked by a hash of their ids.  A piece
-    that none of them uses counts as half an occurrence.
+
+def piece_scores(docs: DataFrame, model: str, text_column: str = "text") -> list[float]:
+    """The score of every piece: the logarithm of its share in the model's own encoding of all texts.
+
+    A piece that no text uses counts as half an occurrence.
     """
     with open(model, "rb") as file:
         proto = file.read()
-    picked = docs.select(id_column).where(F.col(id_column).isNotNull()).orderBy(F.xxhash64(id_column), id_column).limit(SCORED_DOCUMENTS)
-    sample = docs.join(F.broadcast(picked.distinct()), id_column, "left_semi").select(text_column)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=proto)
         used = np.zeros(len(pieces), np.int64)
+        words: dict[str, int] = {}
+
+        def encode() -> None:
+            # A space at the end of a text is a word of its own.
+            used[pieces.piece_to_id(_SPACE)] += words.pop("", 0)
+            ids = pieces.encode(list(words), num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, ids), np.int64, len(ids)))
+            np.add.at(used, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
+            words.clear()
+
+        size = 0
         for batch in batches:
-            for ids in pieces.encode(strings(batch.column(0)), num_threads=1):
-                used += np.bincount(ids, minlength=len(used))
+            for part in slices(batch, text_column):
+                for word, n in _word_counts(part.column(0)):
+                    words[word] = words.get(word, 0) + n
+                size += pc.sum(pc.binary_length(part.column(0))).as_py() or 0
+                if size >= COUNTED_BYTES:
+                    encode()
+                    size = 0
+        encode()
         at = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(used[at])], ["piece", "n"])
 
-    found = sample.mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+    found = docs.select(text_column).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
     used = np.full(len(sentencepiece.SentencePieceProcessor(model_proto=proto)), 0.5)
     used[found.column("piece").to_numpy()] = found.column("n").to_numpy()
     return np.log(used / used.sum()).tolist()

@@ -431,3 +431,15 @@ def test_best_segmentations_are_as_short_as_those_of_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
     assert own <= 1.02 * sum(map(len, library.encode(list(known.values()))))
     assert len(piece_scores(docs.limit(0), piece_model())) == len(scores)
+
+
+def test_piece_scores_count_all_texts(spark):
+    import sentencepiece
+
+    # Texts made up for the test, with spaces wherever they may stand.
+    texts = ["", " ", "  ", "a ", " b", "one  two   three ", "x\u2581 y", "\n \t z", "日本 é", None] + [f"{prose(k, 9)} " for k in range(90)]
+    rows = spark.range(4500).selectExpr("id AS doc_id", "'the end' AS text").union(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    used = np.bincount(np.concatenate([library.encode(t or "") for t in texts] + [library.encode("the end")] * 4500).astype(int), minlength=len(library))
+    shares = np.exp(piece_scores(rows, piece_model()))
+    assert np.allclose(shares / shares.min() / 2, np.where(used, used, 0.5))
