@@ -38,12 +38,15 @@ PASSAGE_WORDS = 50
 # Of 50 words with one edit, at least this many stand together unchanged.
 RUN_WORDS = PASSAGE_WORDS // 2
 SEED_WORDS = 8
-REGION_WORDS = 4 * PASSAGE_WORDS
+# How many words next to an edit, on its longer side, a passage may have: looked at in parts.
+NEAR_WORDS = (range(25, 37), range(37, 43), range(43, 46), range(46, 48), range(48, 49))
 # Bytes that a row of two numbers takes in the hash table of a broadcast join.
 HASHED_ROW = 64
 
 _ODD = 0xD1342543DE82EF95
 _STRETCH = T.StructType([T.StructField("_doc", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("size", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("other", T.LongType())])
+# The words next to a stretch, from left to right.
+_AROUND = ("before2", "before", "after", "after2")
 
 
 def least_places(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +94,12 @@ class Stretches:
         start, place = least_places(self.key(seed, seed + SEED_WORDS), np.concatenate(([0], np.cumsum(counts))), RUN_WORDS - SEED_WORDS + 1)
         return seed[start], seed[place]
 
+    def word(self, place: np.ndarray, owner: np.ndarray) -> pa.Array:
+        """A short hash of the word at each place; null outside of the owner's text."""
+        outside = (place < self.first[owner]) | (place >= self.first[owner + 1])
+        at = np.where(outside, 0, place)
+        return pa.array(self.key(at, at + 1).astype(np.uint32).view(np.int32), mask=outside)
+
     def owner(self, word: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, word, side="right") - 1
 
@@ -161,29 +170,29 @@ def _with_places(docs: DataFrame, names: DataFrame, rows: DataFrame) -> DataFram
 
 
 def _given(batch: pa.RecordBatch, texts: Stretches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the documents, and text and word of each listed place."""
+    """Numbers of the documents, and text and listed place in it."""
     number, lists = batch.column(0).to_numpy(), batch.column(2)
     # Of rows with one id but different texts, only that with the counted length has these places.
     right = _number(texts.counts, np.zeros(len(number), np.int64)) >> 43 == number >> 43
     owner = np.repeat(np.arange(len(number)), lists.value_lengths().to_numpy())
     place = lists.flatten().to_numpy()
-    return number, owner[right[owner]], (place + texts.first[owner])[right[owner]]
+    return number, owner[right[owner]], place[right[owner]]
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """The stretches that may be shared: all of ``PASSAGE_WORDS`` words, and single runs.
+    """The stretches that may be shared: all of ``PASSAGE_WORDS`` words, and all runs.
 
     ``places`` lists the seeds that other documents have.  A stretch can only be
-    shared if the seeds of all its runs are.  Single runs serve to find edits; in a
-    region of more than ``REGION_WORDS`` words, whole stretches do without them.
+    shared if the seeds of all its runs are.  Runs serve to find edits and come with
+    the two words before and after them.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = Stretches(batch.column(1))
-        number, _, places = _given(batch, texts)
+        number, given, places = _given(batch, texts)
         start, seed = texts.windows()
         met = np.zeros(len(texts.sums), bool)
-        met[places] = True
+        met[places + texts.first[given]] = True
         start = start[met[seed]]
         # Regions are rows of consecutive runs within a text.
         owner = texts.owner(start)
@@ -191,44 +200,95 @@ def _stretches(docs: DataFrame) -> DataFrame:
         runs = np.diff(np.append(new, len(start)))
         left = np.repeat(new + runs, runs) - np.arange(len(start))
         whole = left > PASSAGE_WORDS - RUN_WORDS
-        single = np.repeat(runs + RUN_WORDS <= REGION_WORDS, runs)
-        size = np.repeat([PASSAGE_WORDS, RUN_WORDS], [whole.sum(), single.sum()])
-        start, owner = (np.concatenate((c[whole], c[single])) for c in (start, owner))
-        return _rows(number[owner], start - texts.first[owner], size, texts.key(start, start + size))
+        rows = []
+        for at, by, size in ((start[whole], owner[whole], PASSAGE_WORDS), (start, owner, RUN_WORDS)):
+            rows.append(_rows(number[by], at - texts.first[by], np.full(len(at), size), texts.key(at, at + size)))
+        none = pa.nulls(int(whole.sum()), pa.int32())
+        words = (pa.concat_arrays([none, texts.word(place, owner)]) for place in (start - 2, start - 1, start + RUN_WORDS, start + RUN_WORDS + 1))
+        columns = [pa.concat_arrays(pair) for pair in zip(*(part.columns for part in rows))]
+        return pa.RecordBatch.from_arrays([*columns, *words], [*_STRETCH.names, *_AROUND])
+
+    return map_slices(docs, "text", work, T.StructType([*_STRETCH, *(T.StructField(name, T.IntegerType()) for name in _AROUND)]))
 
-    return map_slices(docs, "text", work, _STRETCH)
 
+def _forks(runs: DataFrame) -> DataFrame:
+    """Where an edit may follow or precede a run: ``start`` is 64 times the run's, plus 2 if behind it, plus ``gap``.
 
-def _edited(docs: DataFrame) -> DataFrame:
+    There another document goes on differently, but with the same word after the
+    edit.  ``gap`` is 1 if this document has a word at the edit, and 0 if not.
+    """
+    apart = {side: F.coalesce(F.min(side) < F.max(side), F.lit(False)).alias(f"{side}_differs") for side in ("before", "after")}
+    keys = stored(runs.groupBy("key").agg(*apart.values()).where("before_differs OR after_differs"), "forks")
+    sides = """stack(4, before_differs, 0, before, CAST(NULL AS INT), before_differs, 1, before2, before,
+        after_differs, 2, after, CAST(NULL AS INT), after_differs, 3, after2, after) AS (may, side, next, edit)"""
+    forks = runs.join(small_side(keys, HASHED_ROW), "key").selectExpr("_doc", "start", "key", sides).where("may AND next IS NOT NULL")
+    forks = stored(forks.select("_doc", (64 * F.col("start") + F.col("side")).alias("start"), F.expr("xxhash64(key, side div 2, next)").alias("key"), "edit"), "sides")
+    met = forks.groupBy("key").agg(F.count("edit").alias("longer"), F.count("*").alias("all"), (F.min("edit") < F.max("edit")).alias("changed"))
+    met = stored(met.where("longer > 0 AND (longer < all OR changed)").select("key"), "met")
+    return forks.join(small_side(met, HASHED_ROW), "key", "left_semi").select("_doc", "start")
+
+
+def _edited(docs: DataFrame, whole: bool) -> DataFrame:
     """Stretches around one edit: shared runs with what stands behind or before the next word.
 
-    ``places`` lists the starts of shared runs.  Where a row of them ends, the other
-    document goes on differently.  The key leaves out the place of the edit, so it is
-    equal whether a word was changed there or one document has a word more.
+    ``places`` lists where another document goes on differently, as ``_forks`` has it,
+    and, as 64 times their starts plus 4, the whole stretches that an earlier document
+    has.  Those are found already, and their first holder stands for them as a source.
+    The key leaves out the word at the edit, so it is equal whether that was changed
+    or one document has a word more; ``gap`` tells if this one has a word there.
+
+    Unless ``whole``, there is one row for each part of ``NEAR_WORDS``, with the words
+    that all its stretches have; ``start`` is then the place plus 8 times the part's
+    number from 1, for which the whole stretches can be asked next.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = Stretches(batch.column(1))
-        number, owner, place = _given(batch, texts)
-        order = np.argsort(place, kind="stable")
-        owner, place = owner[order], place[order]
-        new = np.append(True, (np.diff(place) > 1) | (np.diff(owner) > 0)) if len(place) else np.zeros(0, bool)
-        begins = np.flatnonzero(new)
-        start, end = place[begins], place[np.append(begins[1:], len(place))[: len(begins)] - 1] + RUN_WORDS
-        owner = owner[begins]
-        low, high = texts.first[owner], texts.first[owner + 1]
+        number, owners, places = _given(batch, texts)
+        starts = places // 64 + texts.first[owners]
+        held = np.zeros(len(texts.sums), bool)
+        held[starts[places % 8 == 4]] = True
         parts = []
-        for near in range(RUN_WORDS, PASSAGE_WORDS - 1):
-            far = PASSAGE_WORDS - 1 - near
-            for gap in (0, 1):
-                for left, edit, right in ((end - near, end, end + gap + far), (start - gap - far, start - gap, start + near)):
-                    fits = (end - start >= near) & (left >= low) & (right <= high)
-                    left, edit, right = left[fits], edit[fits], right[fits]
-                    key = texts.key(left, edit) * np.uint64(_ODD) + texts.key(edit + gap, right)
-                    parts.append((number[owner[fits]], left - low[fits], right - left, mix(key)))
-        return _rows(*(np.concatenate(column) for column in zip(*parts)))
 
-    return map_slices(docs, "text", work, _STRETCH)
+        def add(at: np.ndarray, near: int, far: int, part: int) -> np.ndarray:
+            """Adds the rows of some places, unless ``part`` is -1; returns which of them have a stretch to look for."""
+            owner, behind, gap = owners[at], places[at] % 4 >= 2, places[at] % 2
+            edit = np.where(behind, starts[at] + RUN_WORDS, starts[at] - gap)
+            left, right = edit - np.where(behind, near, far), edit + gap + np.where(behind, far, near)
+            fits = (left >= texts.first[owner]) & (right <= texts.first[owner + 1])
+            if near + far == PASSAGE_WORDS - 1:
+                fits[fits] = ~(held[left[fits]] | (gap[fits] == 0) & held[left[fits] - 1])
+            if part >= 0:
+                owner, gap, left, edit, right = (column[fits] for column in (owner, gap, left, edit, right))
+                key = mix(texts.key(left, edit) * np.uint64(_ODD) + texts.key(edit + gap, right))
+                start = places[at][fits] + 8 * part if part else left - texts.first[owner]
+                parts.append((number[owner], start, right - left, key.view(np.int64), gap))
+            return fits
+
+        for part, nears in enumerate(NEAR_WORDS, start=1):
+            if whole:
+                at = np.flatnonzero((places % 8 < 4) & (places // 8 % 8 == part))
+                for near in nears:
+                    add(at, near, PASSAGE_WORDS - 1 - near, 0)
+            else:
+                at = np.flatnonzero(places % 8 < 4)
+                needed = np.any([add(at, near, PASSAGE_WORDS - 1 - near, -1) for near in nears], axis=0)
+                add(at[needed], nears[0], PASSAGE_WORDS - 1 - nears[-1], part)
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(zip(*parts), types)], ["_doc", "start", "size", "key", "gap"])
+
+    return map_slices(docs, "text", work, "_doc long, start int, size int, key long, gap int")
+
+
+def _with_edit(rows: DataFrame) -> DataFrame:
+    """The rows whose key several documents have, with the first of these that differs at the edit as ``source``.
+
+    Without a word at the edit in either document, there is none.
+    """
+    least = [F.min(F.when(F.col("gap") >= gap, F.col("_doc"))).alias(name) for gap, name in ((0, "any"), (1, "longer"))]
+    keys = rows.groupBy("key").agg(*least, F.max("_doc").alias("last")).where("any < last AND longer IS NOT NULL").drop("last")
+    met = rows.join(small_side(stored(keys, "edits"), HASHED_ROW), "key")
+    return met.select("_doc", "start", "size", F.expr("IF(gap = 1, any, longer)").alias("source"))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -271,9 +331,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     copies = stored(_repeated(whole).distinct(), "copies")
     seeds = seeds.where("_id IS NULL").join(small_side(copies.select("_doc"), HASHED_ROW), "_doc", "left_anti")
     stretches = stored(_stretches(_with_places(docs, names, _shared(seeds))), "stretches")
-    runs = _shared(stretches.where(F.col("size") == RUN_WORDS))
-    edited = stored(_edited(_with_places(docs, names, runs)), "edited")
-    found = copies.union(_repeated(stretches.where(F.col("size") == PASSAGE_WORDS))).union(_repeated(edited))
+    exact = stored(_repeated(stretches.where(F.col("size") == PASSAGE_WORDS)), "exact")
+    forks = stored(_forks(stretches.where(F.col("size") == RUN_WORDS)), "forks")
+    for whole in (False, True):
+        held = exact.select("_doc", 64 * F.col("start") + 4).join(small_side(forks.select("_doc").distinct(), HASHED_ROW), "_doc", "left_semi")
+        edited = _with_edit(stored(_edited(_with_places(docs, names, forks.union(held)), whole), "edited"))
+        forks = edited if whole else stored(edited.select("_doc", "start"), "forks")
+    found = copies.union(exact).union(edited.where("source < _doc"))
     named = _joined(found).join(names.withColumnRenamed("_id", id_column), "_doc").join(names.toDF("source_id", "source"), "source")
     return named.select(id_column, "start_word", "end_word", "source_id")
 

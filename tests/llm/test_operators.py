@@ -218,6 +218,48 @@ def test_passages_equal_those_of_comparing_all_stretches(spark):
         assert covered <= found[doc] <= shared
 
 
+def test_passages_with_an_edit_equal_those_of_comparing_all_stretches(spark):
+    # Long texts with edits, of which others share the words on both sides of each edit.
+    pick, texts = random.Random(33), {}
+    for group in range(4):
+        whole = [f"g{group}.{i}" for i in range(320)]
+        for member in range(6):
+            start = pick.choice([0, 0, 40])
+            words = whole[start : pick.choice([300, 320])]
+            for edit in range(pick.choice([0, 1, 3, 8])):
+                at = pick.randrange(len(words))
+                words[at : at + pick.choice([0, 1, 1])] = [f"e{group}.{member}.{edit}"] * pick.choice([0, 1, 1])
+            texts[6 * group + member] = words + [f"d{group}.{member}.{i}" for i in range(pick.choice([0, 30]))]
+    holders = defaultdict(set)
+
+    def stretches(words: list[str]):
+        for start in range(len(words)):
+            for gap in (0, 1):
+                for before in range(1, 49):
+                    end = start + 49 + gap
+                    if end <= len(words):
+                        yield start, end, gap, (tuple(words[start : start + before]), tuple(words[start + before + gap : end]))
+
+    for doc, words in texts.items():
+        for _, _, gap, part in stretches(words):
+            holders[hash(part)].add((len(words), doc, gap))
+    rows = passages.repeated_passages(spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string").repartition(4)).collect()
+    found = defaultdict(set)
+    for row in rows:
+        found[row["doc_id"]] |= set(range(row["start_word"], row["end_word"]))
+    for doc, words in texts.items():
+        covered, shared = set(), set()
+        for start, end, gap, part in stretches(words):
+            others = [size for size, other, longer in holders[hash(part)] if other != doc and (gap or longer)]
+            if others:
+                shared |= set(range(start, end))
+                if min(others) < len(words):
+                    covered |= set(range(start, end))
+        # Passages at most one word apart are one.
+        shared |= {word + 1 for word in shared if word + 2 in shared}
+        assert covered <= found[doc] <= shared
+
+
 def test_least_places_are_those_of_the_least_hashes():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 300).astype(np.uint64) << np.uint64(1)
     first = np.array([0, 5, 5, 120, 300])
