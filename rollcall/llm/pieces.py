@@ -15,7 +15,6 @@ uses each piece, over all texts.
 from __future__ import annotations
 
 import heapq
-import re
 import sys
 from collections.abc import Iterator
 from functools import cached_property
@@ -35,26 +34,29 @@ from rollcall.llm.words import map_slices, slices, strings
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEGMENTATIONS = 3
-KEPT_WORDS = 250_000
-KEPT_CHARS = 40
+# Words with this many characters in all are remembered.
+KEPT_PLACES = 3_000_000
+# Longer words are rare; they go through the forward pass one by one.
+LONG_WORD = 40
 # Equal words in this much text are encoded once.
 COUNTED_BYTES = 64 << 20
 _SPACE = "▁"
 _NEVER = float("-inf")
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+# Greater than any character, and than any piece's id.
+_END = 0x110000
+_BYTES = 1 << 32
 
 
-class PieceLattice(dict):
-    """Segments texts; as a dictionary, it remembers the words met first.
+class PieceLattice:
+    """Segments texts into the pieces of a model.
 
-    Each word has its best score, what the second-best segmentation loses
-    against it (infinite if there is none), and the best one's ids as
-    little-endian unsigned 32-bit numbers.
+    All different words of some texts go through the forward pass together: each step
+    takes the pieces of one length that begin at one place of any word.
     """
 
     def __init__(self, path: str | None = None, scores: list[float] | None = None, model: bytes = b""):
-        super().__init__()
         self.scores = scores
+        self._met: tuple[pa.Array, tuple[np.ndarray, ...]] = pa.array([], pa.large_string()), ()
         if path is not None:
             with open(path, "rb") as file:
                 model = file.read()
@@ -91,61 +93,128 @@ class PieceLattice(dict):
         return found
 
     @cached_property
-    def _openings(self) -> dict[str, tuple]:
-        """A tree of the pieces' characters: each leads to its piece, if there is one, and to those that go on from it."""
-        root: dict[str, tuple] = {}
-        for piece in sorted(self._vocabulary[0], key=len):
-            below = root
-            for end, character in enumerate(piece, 1):
-                if character not in below:
-                    below[character] = self._edge(piece[:end], 0, end) if end > 1 else self._edge(character, 0, 1), {}
-                below = below[character][1]
-        return root
-
-    def _forward(self, word: str) -> tuple[list[float], list[float], list[tuple[int, bytes] | None]]:
-        """Best and second-best score up to each place, and the best path's last piece.
-
-        From each place, pieces are tried by length until none begins that way.
+    def _tree(self) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A tree of the pieces' characters; the root is 0 and the last number a branch without an end.
+
+        The number of each opening of a piece; the branch that each character leads to
+        first; and for each branch, its parent and last character as one number, in
+        ascending order, and the score and id of the piece it spells, or -1.
         """
-        openings, size = self._openings, len(word)
-        best, second, last = [_NEVER] * (size + 1), [_NEVER] * (size + 1), [None] * (size + 1)
+        pieces = self._vocabulary[0]
+        openings = sorted({piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}, key=lambda p: (len(p), p))
+        number = {"": 0} | {opening: at for at, opening in enumerate(openings, 1)}
+        steps = np.array([-1, *(number[opening[:-1]] << 21 | ord(opening[-1]) for opening in openings), 1 << 62])
+        none = 0.0, b"\xff" * 4
+        gains, codes = zip(*(pieces.get(opening, none) for opening in number), none)
+        begins = np.full(_END + 1, len(number))
+        for opening in openings:
+            if len(opening) == 1:
+                begins[ord(opening)] = number[opening]
+        return number, begins, steps, np.array(gains), np.frombuffer(b"".join(codes), "<i4").astype(np.int64)
+
+    def _forward(self, word: str) -> tuple[list[float], list[float], list[int], list[bytes]]:
+        """For one word, what ``_best_of_words`` finds for many: scores up to each place, and the best path's last piece."""
+        openings, size = self._tree[0], len(word)
+        best, second, last, codes = [_NEVER] * (size + 1), [_NEVER] * (size + 1), [0] * (size + 1), [b""] * (size + 1)
         best[0] = 0.0
         for start in range(size):
-            top, next_top, end, below = best[start], second[start], start, openings
-            if word[start] not in below:
-                below = {word[start]: (self._edge(word, start, start + 1), {})}
-            for character in word[start:]:
-                found = below.get(character)
-                if found is None:
-                    break
-                edge, below = found
-                end += 1
+            for end in range(start + 1, size + 1):
+                edge = self._edge(word, start, end)
                 if edge is not None:
-                    score, held = top + edge[0], best[end]
+                    score, held = best[start] + edge[0], best[end]
                     if score > held:
-                        other = next_top + edge[0]
-                        second[end] = held if held > other else other
-                        best[end] = score
-                        last[end] = start, edge[1]
+                        second[end] = max(held, second[start] + edge[0])
+                        best[end], last[end], codes[end] = score, start, edge[1]
                     elif score > second[end]:
                         second[end] = score
-        return best, second, last
-
-    def __missing__(self, word: str) -> tuple[float, float, bytes]:
-        best, second, last = self._forward(word)
-        ids, at = [], len(word)
-        while at:
-            at, code = last[at]
-            ids.append(code)
-        found = best[-1], best[-1] - second[-1], b"".join(reversed(ids))
-        if len(self) < KEPT_WORDS and len(word) <= KEPT_CHARS:
-            self[word] = found
-        return found
+                if word[start:end] not in openings:
+                    break
+        return best, second, last, codes
+
+    def _best_of_words(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """The best segmentation of each word.
 
-    def word_segmentations(self, word: str, count: int) -> list[tuple[float, bytes]]:
-        """Up to ``count`` segmentations of a word, best first, by A* from its end."""
+        Returns the best score up to each place of the words, one word after the other;
+        where each word begins there and its length; what its second-best segmentation
+        loses, infinite if there is none; where its ids begin and how many they are; and
+        all ids.
+        """
+        _, begins, steps, gains, codes = self._tree
+        unknown = self._vocabulary[3]
+        sizes = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        base = np.cumsum(sizes + 1) - sizes - 1
+        # Each word is followed by a mark with which no piece goes on.
+        chars = np.full(int(sizes.sum()) + len(sizes), _END, np.int64)
+        inside = np.ones(len(chars), bool)
+        inside[base + sizes] = False
+        chars[inside] = np.frombuffer("".join(words.to_pylist()).replace(" ", _SPACE).encode("utf-32-le"), np.uint32)
+        best, second = np.full(len(chars), _NEVER), np.full(len(chars), _NEVER)
+        piece, length = np.zeros(len(chars), np.int64), np.zeros(len(chars), np.int64)
+        best[base] = 0.0
+        short = np.flatnonzero(sizes <= LONG_WORD)
+        for start in range(int(sizes[short].max(initial=0))):
+            short = short[sizes[short] > start]
+            end = base[short] + start
+            branch, top, next_top, size = begins[chars[end]], best[end], second[end], 0
+            while len(end):
+                gain, code = gains[branch], codes[branch]
+                if not size:
+                    # A character without a piece is written as its bytes.
+                    gain, code = np.where(code < 0, unknown, gain), np.where(code < 0, _BYTES + chars[end], code)
+                end, size = end + 1, size + 1
+                hit = np.flatnonzero(code >= 0)
+                to, gain, code = end[hit], gain[hit], code[hit]
+                score, other, held = top[hit] + gain, next_top[hit] + gain, best[to]
+                better = score > held
+                second[to] = np.where(better, np.maximum(held, other), np.maximum(second[to], score))
+                to = to[better]
+                best[to], piece[to], length[to] = score[better], code[better], size
+                step = branch << 21 | chars[end]
+                branch = np.searchsorted(steps, step)
+                on = np.flatnonzero(steps[branch] == step)
+                end, branch, top, next_top = end[on], branch[on], top[on], next_top[on]
+        for row in np.flatnonzero(sizes > LONG_WORD).tolist():
+            at = slice(base[row], base[row] + sizes[row] + 1)
+            best[at], second[at], last, own = self._forward(words[row].as_py().replace(" ", _SPACE))
+            length[at] = np.arange(sizes[row] + 1) - last
+            piece[at] = [int.from_bytes(code, "little") if len(code) == 4 else _BYTES + char for code, char in zip(own, [0, *chars[at].tolist()])]
+        # How many ids stand for the piece that ends at each place of the best paths.
+        used, at = np.zeros(len(chars), np.int64), (base + sizes)[sizes > 0]
+        while len(at):
+            used[at] = 1
+            at = at - length[at]
+            at = at[length[at] > 0]
+        ends = np.flatnonzero(used)
+        spelled, which = np.unique(piece[ends][piece[ends] >= _BYTES], return_inverse=True)
+        spellings = [self._edge(chr(char - _BYTES), 0, 1)[1] for char in spelled.tolist()]
+        lengths = np.array([len(own) // 4 for own in spellings], np.int64)
+        wide = ends[piece[ends] >= _BYTES]
+        used[wide] = lengths[which]
+        ids = np.repeat(piece[ends], used[ends]).astype("<u4")
+        places = np.cumsum(used) - used
+        ids[_ranges(places[wide], used[wide])] = np.frombuffer(b"".join(spellings), "<u4")[_ranges((np.cumsum(lengths) - lengths)[which], lengths[which])]
+        counts = np.add.reduceat(used, base) if len(base) else base
+        return best, base, sizes, best[base + sizes] - second[base + sizes], places[base], counts, ids
+
+    def _best_of_all(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """The number of each word in the results of ``_best_of_words``, and those; words met before are remembered."""
+        known, held = self._met
+        at = pc.index_in(words, value_set=known)
+        new = pc.is_null(at)
+        number = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        found = self._best_of_words(words.filter(new))
+        number[new.to_numpy(zero_copy_only=False)] = len(known) + np.arange(len(found[1]))
+        if held:
+            # Places and ids of the new words come after the others.
+            shifts = 0, len(held[0]), 0, 0, len(held[-1]), 0, 0
+            found = tuple(np.concatenate((old, more + shift if shift else more)) for old, more, shift in zip(held, found, shifts))
+        if len(found[0]) <= KEPT_PLACES:
+            self._met = pa.concat_arrays([known, words.filter(new)]), found
+        return number, *found
+
+    def _word_segmentations(self, word: str, best: list[float], count: int) -> list[tuple[float, bytes]]:
+        """Up to ``count`` segmentations of a word, best first, by A* from its end; ``best`` is the best score up to each place."""
         *_, longest = self._vocabulary
-        best, _, _ = self._forward(word)
         found: list[tuple[float, bytes]] = []
         # Of equally good entries, those nearer to the start of the word come first.
         agenda = [(-best[-1], len(word), 0, 0.0, None)]
@@ -169,25 +238,36 @@ class PieceLattice(dict):
 
     def segmentations(self, text: str, count: int = SEGMENTATIONS) -> list[tuple[float, bytes]]:
         """Up to ``count`` segmentations of a text with their scores, best first."""
-        if not text:
-            return [(0.0, b"")]
-        words = _WORD.findall(_SPACE + text.replace(" ", _SPACE))
-        scores, losses, parts = zip(*map(self.__getitem__, words))
-        # A text's n best segmentations can only differ in the n - 1 words that lose least.
-        open_words = [(loss, at) for loss, at in heapq.nsmallest(count - 1, zip(losses, range(len(words)))) if loss < np.inf]
-        chosen: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
-        for _, at in open_words:
-            choices = self.word_segmentations(words[at], count)
-            longer = [(lost + choices[0][0] - score, {**changes, at: ids}) for lost, changes in chosen for score, ids in choices]
-            chosen = sorted(longer, key=lambda c: c[0])[:count]
-        total = sum(scores)
-        found = []
-        for lost, changes in chosen:
-            own = list(parts)
-            for at, ids in changes.items():
-                own[at] = ids
-            found.append((total - lost, b"".join(own)))
-        return found
+        return next(self.all_segmentations(pa.array([text]), count))
+
+    def all_segmentations(self, texts: pa.Array, count: int = SEGMENTATIONS) -> Iterator[list[tuple[float, bytes]]]:
+        """For each text, up to ``count`` segmentations with their scores, best first."""
+        words, first = _words(texts)
+        words = words.dictionary_encode()
+        number, best, base, sizes, losses, begins, counts, ids = self._best_of_all(words.dictionary)
+        each = number[words.indices.to_numpy()]
+        scores, losses, counts = best[base + sizes][each], losses[each], counts[each]
+        data = ids[_ranges(begins[each], counts)].tobytes()
+        bounds = 4 * np.concatenate(([0], np.cumsum(counts)))
+        for start, end in zip(first[:-1].tolist(), first[1:].tolist()):
+            # A text's n best segmentations can only differ in the n - 1 words that lose least.
+            open_words = start + np.argsort(losses[start:end], kind="stable")[: count - 1]
+            chosen: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+            for at in open_words[losses[open_words] < np.inf].tolist():
+                word = each[at]
+                upto = best[base[word] : base[word] + sizes[word] + 1].tolist()
+                choices = self._word_segmentations(words[at].as_py().replace(" ", _SPACE), upto, count)
+                longer = [(lost + choices[0][0] - score, {**changes, at: own}) for lost, changes in chosen for score, own in choices]
+                chosen = sorted(longer, key=lambda c: c[0])[:count]
+            total = float(sum(scores[start:end].tolist()))
+            found = []
+            for lost, changes in chosen:
+                parts, done = [], bounds[start]
+                for at in sorted(changes):
+                    parts += data[done : bounds[at]], changes[at]
+                    done = bounds[at + 1]
+                found.append((total - lost, b"".join([*parts, data[done : bounds[end]]])))
+            yield found
 
     @cached_property
     def _texts(self) -> pa.Array:
@@ -206,20 +286,29 @@ class PieceLattice(dict):
         return self.written([ids])[0].decode(errors="replace")[1:]
 
 
-def _word_counts(texts: pa.Array) -> Iterator[tuple[str, int]]:
-    """The different words of some texts, each with the spaces before it but one, and how often they occur."""
-    texts = pc.replace_substring(texts.filter(pc.greater(pc.binary_length(texts), 0)), _SPACE, " ")
-    space, nothing = (pa.scalar(text, pa.large_string()) for text in (" ", ""))
-    texts = pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing)
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of ``counts`` from ``starts``, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, each with the spaces before it, and each text's first one (with the total at the end).
+
+    Encoding puts a space before a text, unless that is empty or null.
+    """
+    texts = pc.replace_substring(pc.fill_null(texts, ""), _SPACE, " ").cast(pa.large_string())
+    nothing = pa.scalar("", pa.large_string())
+    lead = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing, pa.scalar(" ", pa.large_string()))
+    texts = pc.binary_join_element_wise(lead, texts, nothing)
     _, bounds, data = texts.buffers()
-    size = texts.nbytes and int(np.frombuffer(bounds, np.int64)[len(texts)])
-    if size:
-        spaces = np.frombuffer(data, np.uint8)[:size] == 32
-        begins = spaces & ~np.append(False, spaces[:-1])
-        begins[np.frombuffer(bounds, np.int64)[: len(texts)]] = True
-        ends = np.append(np.flatnonzero(begins), size)
-        counts = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), data]).value_counts()
-        yield from zip((word[1:] for word in counts.field(0).to_pylist()), counts.field(1).to_pylist())
+    bounds = np.frombuffer(bounds, np.int64)[: len(texts) + 1]
+    if not bounds[-1]:
+        return pa.array([], pa.large_string()), np.zeros(len(bounds), np.int64)
+    spaces = np.frombuffer(data, np.uint8)[: bounds[-1]] == 32
+    begins = spaces & ~np.append(False, spaces[:-1])
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    ends = np.append(np.flatnonzero(begins), bounds[-1])
+    return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), data]), np.searchsorted(ends, bounds)
 
 
 def piece_scores(docs: DataFrame, model: str, text_column: str = "text") -> list[float]:
@@ -233,21 +322,25 @@ def piece_scores(docs: DataFrame, model: str, text_column: str = "text") -> list
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=proto)
         used = np.zeros(len(pieces), np.int64)
-        words: dict[str, int] = {}
+        counted: list[pa.StructArray] = []
 
         def encode() -> None:
+            words = pa.chunked_array([part.field(0) for part in counted], pa.large_string()).combine_chunks().dictionary_encode()
+            times = np.zeros(len(words.dictionary), np.int64)
+            np.add.at(times, words.indices.to_numpy(), np.concatenate([np.zeros(0, np.int64), *(part.field(1).to_numpy() for part in counted)]))
+            # Encoding puts back the space that each word begins with.
+            texts = pc.utf8_slice_codeunits(words.dictionary, 1).to_pylist()
+            ids = pieces.encode(texts, num_threads=1)
             # A space at the end of a text is a word of its own.
-            used[pieces.piece_to_id(_SPACE)] += words.pop("", 0)
-            ids = pieces.encode(list(words), num_threads=1)
-            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, ids), np.int64, len(ids)))
+            used[pieces.piece_to_id(_SPACE)] += sum(n for text, n in zip(texts, times.tolist()) if not text)
+            times = np.repeat(times, np.fromiter(map(len, ids), np.int64, len(ids)))
             np.add.at(used, np.fromiter(chain.from_iterable(ids), np.int64, len(times)), times)
-            words.clear()
+            counted.clear()
 
         size = 0
         for batch in batches:
             for part in slices(batch, text_column):
-                for word, n in _word_counts(part.column(0)):
-                    words[word] = words.get(word, 0) + n
+                counted.append(_words(part.column(0))[0].value_counts())
                 size += pc.sum(pc.binary_length(part.column(0))).as_py() or 0
                 if size >= COUNTED_BYTES:
                     encode()
@@ -277,14 +370,13 @@ def segment(docs: DataFrame, model: str, scores: list[float] | None = None, coun
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, ranks, scores, ids = [], [], [], []
-        texts = strings(batch.column(1))
-        for row, text in enumerate(texts):
-            for rank, (score, code) in enumerate(lattice.segmentations(text, count), 1):
+        for row, found in enumerate(lattice.all_segmentations(batch.column(1), count)):
+            for rank, (score, code) in enumerate(found, 1):
                 rows.append(row)
                 ranks.append(rank)
                 scores.append(score)
                 ids.append(code)
-        whole = [text.encode() for text in texts]
+        whole = [text.encode() for text in strings(batch.column(1))]
         same = [spelled[1:] == whole[row] for row, spelled in zip(rows, lattice.written(ids))]
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ranks, pa.int32()), pa.array(scores, pa.float64()), pa.array(ids, pa.binary()), pa.array(same, pa.bool_())], names)
 

@@ -12,11 +12,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.llm import near_copies as near_copies_module
-from rollcall.llm import licenses, packing, passages, quality, search, sharding
+from rollcall.llm import licenses, packing, passages, pieces, quality, search, sharding
 from rollcall.llm.near_copies import keep_one_of_each, near_copies
 from rollcall.llm.personal_data import SpanModel, base_spans, find_personal_data, redact, redacted
 from rollcall.llm.pieces import PieceLattice, decode, piece_scores, segment
@@ -462,6 +463,20 @@ def test_segmentations_are_the_best_ones_and_decode(docs, empty, texts):
     assert segment(empty, piece_model()).count() == 0
 
 
+def test_different_words_are_segmented_together(monkeypatch):
+    # Texts made up for the test, with characters that have no piece and a very long word.
+    texts = ["", None, " ", "a\u2581 b ", "日本\n\x00 é\U0001f600", "ab" * 90, *(prose(k, 200) for k in range(40))]
+    lattice, one_by_one = PieceLattice(piece_model()), []
+    forward = PieceLattice._forward
+    monkeypatch.setattr(PieceLattice, "_forward", lambda self, word: one_by_one.append(word) or forward(self, word))
+    together = list(lattice.all_segmentations(pa.array(texts), 4))
+    assert one_by_one == ["▁" + "ab" * 90]
+    monkeypatch.setattr(pieces, "LONG_WORD", 0)
+    alone = PieceLattice(piece_model())
+    assert together == [alone.segmentations(text or "", 4) for text in texts]
+    assert list(lattice.all_segmentations(pa.array(texts[::-1]), 4)) == together[::-1]
+
+
 def test_best_segmentations_are_as_short_as_those_of_the_library(spark):
     import sentencepiece
 
