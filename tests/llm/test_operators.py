@@ -160,6 +160,23 @@ def test_search_equals_scoring_every_document(docs, empty, texts):
     assert search.best_matches(empty, empty).count() == 0
 
 
+def test_search_merges_few_matches_of_many_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, prose(k, 60)) for k in range(640)], "doc_id long, text string").repartition(16)
+    queries, stored, merged = docs.where("doc_id % 50 = 0"), search.stored, []
+
+    def counted(df, purpose):
+        rows = stored(df, purpose)
+        merged.append(rows.count() if purpose == "matches" else 0)
+        return rows
+
+    at_once = search.best_matches(docs, queries, best=4).collect()
+    monkeypatch.setattr(search, "stored", counted)
+    monkeypatch.setattr(search, "FIRST_WAVE", 80, raising=False)
+    assert sorted(search.best_matches(docs, queries, best=4).collect()) == sorted(at_once)
+    # Sixteen parts with five matches each would be 80 for a query.
+    assert 0 < sum(merged) < 60 * queries.count()
+
+
 def test_passages_shared_by_documents_are_found_and_cut(docs, empty, texts):
     found = {(r["doc_id"], r["source_id"]): (r["start_word"], r["end_word"]) for r in passages.repeated_passages(docs).collect()}
     assert found[(8, 9)] == (80, 140)
